@@ -16,23 +16,32 @@ CHANGE_COLUMNS = ["seq", "op", "old_status", *EVENT_NAMES]
 
 
 def clean_change_feed(changes: DataFrame) -> DataFrame:
-    """One row per committed change: the change, its first delivery time and the number of copies."""
-    image = F.struct(*[F.col(c) for c in CHANGE_COLUMNS if c != "seq"])
+    """One row per committed change: the change, its first delivery time and the number of copies.
+
+    Copies describe one change, so a field one copy lost (NULL) is taken from
+    the earliest other copy that has it.
+    """
+    fields = [c for c in CHANGE_COLUMNS if c != "seq"]
+    first_known = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("captured_at"))).alias(c) for c in fields]
     return (changes.groupBy("seq")
-            .agg(F.min_by(image, F.col("captured_at")).alias("_c"),
-                 F.min("captured_at").alias("first_captured_at"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select("seq", *[F.col("_c")[c].alias(c) for c in CHANGE_COLUMNS if c != "seq"],
-                    "first_captured_at", "copies"))
+            .agg(*first_known, F.min("captured_at").alias("first_captured_at"), F.count(F.lit(1)).alias("copies"))
+            .select("seq", *fields, "first_captured_at", "copies"))
 
 
 def latest_images(changes: DataFrame, max_seq: int | None = None) -> DataFrame:
-    """Per event, the row image of its highest-seq change (up to `max_seq` when given), with that seq."""
+    """Per event, the row image of its highest-seq change (up to `max_seq` when given), with that seq.
+
+    Takes the delivered feed: copies of a change are merged first. Both steps
+    group by event, so one shuffle on `event_id` serves them.
+    """
     if max_seq is not None:
         changes = changes.where(F.col("seq") <= F.lit(max_seq))
-    image = F.struct(*[F.col(c) for c in EVENT_NAMES if c != "event_id"])
-    return (changes.groupBy("event_id").agg(F.max_by(image, F.col("seq")).alias("_i"), F.max("seq").alias("seq"))
-            .select("event_id", *[F.col("_i")[c].alias(c) for c in EVENT_NAMES if c != "event_id"], "seq"))
+    fields = [c for c in EVENT_NAMES if c != "event_id"]
+    first_known = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("captured_at"))).alias(c) for c in fields]
+    merged = changes.repartition("event_id").groupBy("event_id", "seq").agg(*first_known)
+    image = F.struct(*[F.col(c) for c in fields])
+    return (merged.groupBy("event_id").agg(F.max_by(image, F.col("seq")).alias("_i"), F.max("seq").alias("seq"))
+            .select("event_id", *[F.col("_i")[c].alias(c) for c in fields], "seq"))
 
 
 def apply_images(events: DataFrame, images: DataFrame) -> DataFrame:
