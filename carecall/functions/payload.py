@@ -14,7 +14,7 @@ A payload is a JSON object such as
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,24 +30,46 @@ PAYLOAD_TYPE = T.MapType(T.StringType(), ELEMENT_TYPE)
 _LOOSE_TYPE = T.MapType(T.StringType(), T.StringType())
 
 
+def _bind(value: Column, body) -> Column:
+    """`body(value)` with `value` computed once.
+
+    Binding an intermediate to a lambda variable keeps it a single node in the
+    expression tree, so when Catalyst inlines the expression elsewhere (for
+    example a filter pushed below the projection) the JSON is not parsed once
+    per reference.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _last_copy_wins(m: Column) -> Column:
     """Drop every entry whose key appears again later in the map."""
-    keys = F.map_keys(m)
-    kept = F.filter(
-        F.map_entries(m),
-        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), e["key"]),
-    )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(F.map_from_entries(kept))
+    def dedup(m: Column) -> Column:
+        keys = F.map_keys(m)
+        kept = F.filter(
+            F.map_entries(m),
+            lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), e["key"]),
+        )
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(F.map_from_entries(kept))
+    return _bind(m, dedup)
+
+
+def _typed(text: Column) -> Column:
+    def choose(strict: Column) -> Column:
+        # An object whose members are not all objects: type each member on its own.
+        loose = F.transform_values(F.from_json(text, _LOOSE_TYPE), lambda _k, v: F.from_json(v, ELEMENT_TYPE))
+        return F.when(strict.isNotNull(), strict).when(text.isNotNull(), loose)
+    return _bind(F.from_json(text, PAYLOAD_TYPE), choose)
 
 
 def parse_payload(text: Column | str) -> Column:
     """JSON payload text to the typed payload map (NULL when not a JSON object)."""
     text = F.col(text) if isinstance(text, str) else text
-    strict = F.from_json(text, PAYLOAD_TYPE)
-    # An object whose members are not all objects: type each member on its own.
-    loose = F.transform_values(F.from_json(text, _LOOSE_TYPE), lambda _k, v: F.from_json(v, ELEMENT_TYPE))
-    parsed = F.when(strict.isNotNull(), strict).when(text.isNotNull(), loose)
-    return _last_copy_wins(parsed)
+    return _bind(text, lambda t: _last_copy_wins(_typed(t)))
+
+
+def with_parsed_payload(df: DataFrame, text_column: str, name: str) -> DataFrame:
+    """Add the typed payload map parsed from a JSON text column."""
+    return df.withColumn(name, parse_payload(F.col(text_column)))
 
 
 def payload_element(payload: Column | str, uid: str) -> Column:

@@ -29,7 +29,8 @@ def clean_change_feed(changes: DataFrame) -> DataFrame:
 
 
 def latest_images(changes: DataFrame, max_seq: int | None = None) -> DataFrame:
-    """Per event, the row image of its highest-seq change (up to `max_seq` when given), with that seq.
+    """Per event, the row image of its highest-seq change (up to `max_seq` when given), with that
+    seq and its first delivery time.
 
     Takes the delivered feed: copies of a change are merged first. Both steps
     group by event, so one shuffle on `event_id` serves them.
@@ -38,10 +39,11 @@ def latest_images(changes: DataFrame, max_seq: int | None = None) -> DataFrame:
         changes = changes.where(F.col("seq") <= F.lit(max_seq))
     fields = [c for c in EVENT_NAMES if c != "event_id"]
     first_known = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("captured_at"))).alias(c) for c in fields]
-    merged = changes.repartition("event_id").groupBy("event_id", "seq").agg(*first_known)
-    image = F.struct(*[F.col(c) for c in fields])
+    merged = changes.repartition("event_id").groupBy("event_id", "seq").agg(
+        *first_known, F.min("captured_at").alias("captured_at"))
+    image = F.struct(*[F.col(c) for c in fields + ["captured_at"]])
     return (merged.groupBy("event_id").agg(F.max_by(image, F.col("seq")).alias("_i"), F.max("seq").alias("seq"))
-            .select("event_id", *[F.col("_i")[c].alias(c) for c in fields], "seq"))
+            .select("event_id", *[F.col("_i")[c].alias(c) for c in fields], "seq", F.col("_i.captured_at")))
 
 
 def apply_images(events: DataFrame, images: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def last_write_per_patient(writes: DataFrame, enrollments: DataFrame) -> DataFra
         F.max("_last").alias("_last"),
         F.min(F.struct(F.col("_first_seq").alias("s"), F.col("_enr_created").alias("c"))).alias("_first"))
     cols = ["patient_id", F.col("_last.value").alias("value"), F.col("_first.c").alias("insert_created_at"),
-            F.col("_last.seq").alias("last_seq")]
+            F.col("_last.seq").alias("last_seq"), F.col("_first.s").alias("first_seq")]
     if "written_at" in writes.columns:
         cols.append(F.col("_last.written_at").alias("written_at"))
     return per_patient.select(*cols)

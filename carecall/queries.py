@@ -9,6 +9,7 @@ be overridden.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,10 @@ from carecall.operators.temporal import first_per_month, latest_by_key
 from carecall.plans import attribution, first_call, patient_status, working_list
 from carecall.plans.context import program_ids
 from carecall.sources import documents as docs
-from carecall.sources.tables import EVENT_NAMES, TrackerTables, read_tracker_tables, with_payload
+from carecall.session import shared_folder
+from carecall.sources.tables import EVENT_NAMES, SCHEMAS, TrackerTables, read_tracker_tables, with_payload
+from carecall.streaming import feed_jobs, replay
+from carecall.streaming.state import stream_path
 
 SNAPSHOT_AS_OF = dt.datetime(2024, 9, 30, 23, 0, 0)
 FEED_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -41,15 +45,17 @@ def _typed(tables: TrackerTables) -> DataFrame:
 
 def load_tracker_events(spark: SparkSession, root: str) -> DataFrame:
     """Events with the payload typed as a map; events whose payload is not a JSON object are left out."""
-    typed = _typed(_tables(spark, root)).where(F.col("payload").isNotNull())
+    # A cheap streaming key scan decides JSON-object-ness; the full parse then runs once per kept row.
+    objects = _tables(spark, root).events.where(F.json_object_keys("data").isNotNull())
+    typed = with_payload(objects)
     return typed.select(*[c for c in EVENT_NAMES if c != "data"], F.col("payload").alias("data"),
                         F.size("payload").alias("n_elements"))
 
 
 def invalid_payload_events(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of the event load: payload NULL (`null`) or not a JSON object (`malformed`)."""
-    typed = _typed(_tables(spark, root)).where(F.col("payload").isNull())
-    return typed.select("event_id", "stage_id",
+    bad = _tables(spark, root).events.where(F.json_object_keys("data").isNull())
+    return bad.select("event_id", "stage_id",
                         F.when(F.col("data").isNull(), F.lit("null")).otherwise(F.lit("malformed")).alias("reason"))
 
 
@@ -448,3 +454,69 @@ def rejected_event_documents(spark: SparkSession, root: str) -> DataFrame:
 def export_event_documents(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return docs.export_event_documents(_typed(t), t.stages, t.enrollments, t.patients)
+
+
+# ---------------------------------------------------------------- streams over the change feed
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one stream run's checkpoint and state, under the shared folder."""
+    return f"{shared_folder(spark)}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def _change_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS["event_changes"])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_path(root, "event_changes"))
+
+
+def stream_apply_event_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The events table after streaming the whole feed into it."""
+    t = _tables(spark, root)
+    return feed_jobs.stream_apply_event_changes(spark, t, _change_stream(spark, root),
+                                                _stream_folder(spark, "apply_event_changes"))
+
+
+def stream_working_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return feed_jobs.stream_working_list(spark, t, _change_stream(spark, root), program_ids(t),
+                                         _stream_folder(spark, "working_list"))
+
+
+def stream_patient_status(spark: SparkSession, root: str) -> DataFrame:
+    """Patient status from removal calls inserted on the feed."""
+    t = _tables(spark, root)
+    return feed_jobs.stream_patient_status(spark, t, _change_stream(spark, root), program_ids(t),
+                                           _stream_folder(spark, "patient_status"))
+
+
+def stream_patient_status_on_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Patient status from removal calls inserted or updated on the feed."""
+    t = _tables(spark, root)
+    return feed_jobs.stream_patient_status(spark, t, _change_stream(spark, root), program_ids(t),
+                                           _stream_folder(spark, "patient_status_on_updates"),
+                                           ops=("INSERT", "UPDATE"))
+
+
+def stream_ingest_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted documents after streaming every posted document."""
+    t = _tables(spark, root)
+    source = spark.readStream.schema(SCHEMAS["event_documents"]).parquet(stream_path(root, "event_documents"))
+    accepted, _rejected = feed_jobs.stream_ingest_documents(spark, t, source, _stream_folder(spark, "ingest"))
+    return accepted
+
+
+def stream_first_call(spark: SparkSession, root: str) -> DataFrame:
+    """First-call stamps written while the feed streams in."""
+    t = _tables(spark, root)
+    out = replay.stream_first_call(spark, t, _change_stream(spark, root), program_ids(t),
+                                   _stream_folder(spark, "first_call"))
+    return out.select("visit_id", "call_id", "first_call_date")
+
+
+def stream_visit_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Visits enriched by their last change on the feed."""
+    t = _tables(spark, root)
+    out = replay.stream_visit_enrichment(spark, t, _change_stream(spark, root), program_ids(t),
+                                         _stream_folder(spark, "visit_enrichment"))
+    return out.select("visit_id", "call_id", "first_call_date", "data_keys")

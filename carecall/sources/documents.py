@@ -72,7 +72,8 @@ def _active_enrollments(enrollments: DataFrame) -> DataFrame:
 
 
 def classify_documents(documents: DataFrame, stages: DataFrame, patients: DataFrame,
-                       enrollments: DataFrame, seen_bodies: DataFrame | None = None) -> DataFrame:
+                       enrollments: DataFrame, seen_bodies: DataFrame | None = None,
+                       detect_retries: bool = True) -> DataFrame:
     """Every document with its resolved ids, typed fields and `reason` (NULL when accepted).
 
     `seen_bodies` (column `body`) lists bodies accepted earlier, for example in
@@ -97,6 +98,8 @@ def classify_documents(documents: DataFrame, stages: DataFrame, patients: DataFr
               .when(F.col("enrollment_id").isNull(), F.lit("no_active_enrollment"))
               .when(~dates_ok, F.lit("bad_date")))
     checked = typed.withColumn("reason", reason)
+    if not detect_retries:
+        return checked
     # Among copies of one accepted body, the first received (then lowest id) is kept.
     first = (checked.where(F.col("reason").isNull()).groupBy("body")
              .agg(F.min(F.struct("received_at", "document_id")).alias("_first")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carecall.functions.payload import parse_payload
+from carecall.functions.payload import with_parsed_payload
 
 _NTZ = T.TimestampNTZType()
 
@@ -155,4 +155,4 @@ def id_is(column: str, value: int | None):
 
 def with_payload(events: DataFrame, text_column: str = "data", name: str = "payload") -> DataFrame:
     """Add the typed payload map parsed from the JSON text column."""
-    return events.withColumn(name, parse_payload(F.col(text_column)))
+    return with_parsed_payload(events, text_column, name)
