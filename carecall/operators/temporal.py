@@ -2,14 +2,16 @@
 
 Spark has no native as-of join, and a range condition inside an equi-join is
 quadratic per key. These operators instead cut each key's timeline into
-calendar days:
+time segments:
 
-* rows of one (key, day) are ordered inside a small window;
-* what earlier days contribute is carried in from a per-(key, day) aggregate,
-  whose size per key is bounded by the number of days in the time span, not by
-  the number of rows.
+* rows of one (key, segment) are ordered inside a small window, where a
+  segment is a calendar day (day-grain rules) or a fixed time bucket, an hour
+  by default (time-grain rules);
+* what earlier segments contribute is carried in from a per-(key, segment)
+  aggregate, whose size per key is bounded by the number of segments in the
+  time span, not by the number of rows.
 
-So a key that holds a large share of all rows is spread over (key, day)
+So a key that holds a large share of all rows is spread over (key, segment)
 partitions, and no single task ever holds a whole key's history.
 """
 
@@ -47,13 +49,24 @@ def latest_point_before_day(probes: DataFrame, points: DataFrame, key: str, prob
     return probe_rows.join(answers, [key, "_day"], "left").drop("_day")
 
 
+def time_segment(ts: Column, minutes: int) -> Column:
+    """Integer bucket of `minutes` width; a pure function of the wall-clock time (no zone)."""
+    per_day = 1440 // minutes
+    minute_of_day = F.hour(ts) * 60 + F.minute(ts)
+    return F.unix_date(ts.cast("date")).cast("bigint") * per_day + F.floor(minute_of_day / minutes).cast("bigint")
+
+
 def latest_instant_before(probes: DataFrame, points: DataFrame, key: str, probe_time: str,
-                          point_time: str, out: str, inclusive: bool = False) -> DataFrame:
+                          point_time: str, out: str, inclusive: bool = False,
+                          segment_minutes: int = 60) -> DataFrame:
     """Backward as-of join at full time precision.
 
     For each probe row, `out` is the latest point time of the same key that is
     strictly before the probe time (or at or before it when `inclusive`).
     Probes with a NULL time get NULL. Points at one instant count once.
+    Rows are ordered only inside (key, time segment) windows of
+    `segment_minutes`; earlier segments contribute through a per-segment
+    maximum.
     """
     pts = points.select(F.col(key), F.col(point_time).alias("_t")).where(F.col("_t").isNotNull())
     probe_cols = probes.columns
@@ -62,20 +75,49 @@ def latest_instant_before(probes: DataFrame, points: DataFrame, key: str, probe_
     timeline = (pts.withColumn("_row", F.lit(None).cast(tagged_probes.schema["_row"].dataType))
                 .withColumn("_kind", F.lit(_POINT))
                 .unionByName(tagged_probes.withColumn("_kind", F.lit(_PROBE)))
-                .withColumn("_day", to_day("_t")))
+                .withColumn("_seg", time_segment(F.col("_t"), segment_minutes)))
     # Same-instant ties: points first when inclusive, probes first when strict.
     kind_order = F.col("_kind").desc() if inclusive else F.col("_kind").asc()
-    same_day = Window.partitionBy(key, "_day").orderBy("_t", kind_order).rowsBetween(Window.unboundedPreceding, -1)
-    with_day = timeline.withColumn(
-        "_in_day", F.max(F.when(F.col("_kind") == _POINT, F.col("_t"))).over(same_day))
-    carry = (timeline.where(F.col("_day").isNotNull()).groupBy(key, "_day")
-             .agg(F.max(F.when(F.col("_kind") == _POINT, F.col("_t"))).alias("_day_last"))
-             .withColumn("_carry", F.max("_day_last").over(
-                 Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)))
-             .select(key, "_day", "_carry"))
-    resolved = (with_day.where(F.col("_kind") == _PROBE)
-                .join(carry, [key, "_day"], "left")
-                .select("_row", F.coalesce("_in_day", "_carry").alias(out)))
+    same_seg = Window.partitionBy(key, "_seg").orderBy("_t", kind_order).rowsBetween(Window.unboundedPreceding, -1)
+    in_seg = timeline.withColumn(
+        "_in_seg", F.max(F.when(F.col("_kind") == _POINT, F.col("_t"))).over(same_seg))
+    carry = (timeline.where(F.col("_seg").isNotNull()).groupBy(key, "_seg")
+             .agg(F.max(F.when(F.col("_kind") == _POINT, F.col("_t"))).alias("_seg_last"))
+             .withColumn("_carry", F.max("_seg_last").over(
+                 Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)))
+             .select(key, "_seg", "_carry"))
+    resolved = (in_seg.where(F.col("_kind") == _PROBE)
+                .join(carry, [key, "_seg"], "left")
+                .select("_row", F.coalesce("_in_seg", "_carry").alias(out)))
+    return resolved.select(*[F.col("_row")[c].alias(c) for c in probe_cols], out)
+
+
+def earliest_point_from(probes: DataFrame, points: DataFrame, key: str, probe_time: str, point_time: str,
+                        point_value: Column, out: str, segment_minutes: int = 60) -> DataFrame:
+    """Forward as-of join: for each probe, the least `point_value` among points of the same key
+    at or after the probe time (make `point_value` a struct that starts with the time)."""
+    pts = points.select(F.col(key), F.col(point_time).alias("_t"), point_value.alias("_v")).where(
+        F.col("_t").isNotNull())
+    probe_cols = probes.columns
+    tagged_probes = probes.select(F.col(key), F.col(probe_time).alias("_t"),
+                                  F.struct(*[F.col(c) for c in probe_cols]).alias("_row"))
+    timeline = (pts.withColumn("_row", F.lit(None).cast(tagged_probes.schema["_row"].dataType))
+                .withColumn("_kind", F.lit(_POINT))
+                .unionByName(tagged_probes.withColumn("_v", F.lit(None).cast(pts.schema["_v"].dataType))
+                             .withColumn("_kind", F.lit(_PROBE)))
+                .withColumn("_seg", time_segment(F.col("_t"), segment_minutes)))
+    # Probes sort before points at one instant, so a point at the probe's time counts.
+    same_seg = Window.partitionBy(key, "_seg").orderBy("_t", "_kind").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    in_seg = timeline.withColumn("_in_seg", F.min("_v").over(same_seg))
+    carry = (timeline.where(F.col("_seg").isNotNull()).groupBy(key, "_seg")
+             .agg(F.min("_v").alias("_seg_first"))
+             .withColumn("_carry", F.min("_seg_first").over(
+                 Window.partitionBy(key).orderBy(F.col("_seg").desc()).rowsBetween(Window.unboundedPreceding, -1)))
+             .select(key, "_seg", "_carry"))
+    resolved = (in_seg.where(F.col("_kind") == _PROBE)
+                .join(carry, [key, "_seg"], "left")
+                .select("_row", F.coalesce("_in_seg", "_carry").alias(out)))
     return resolved.select(*[F.col("_row")[c].alias(c) for c in probe_cols], out)
 
 

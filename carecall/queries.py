@@ -442,8 +442,10 @@ def _classified(spark: SparkSession, root: str):
 
 def ingest_event_documents(spark: SparkSession, root: str) -> DataFrame:
     t, classified = _classified(spark, root)
-    first_id = t.events.agg(F.max("event_id")).first()[0]
-    return docs.ingest_event_documents(classified, (first_id or 0) + 1)
+    # Two scalars: the largest event id in use and the smallest document id.
+    last_event = t.events.agg(F.max("event_id")).first()[0]
+    first_document = t.documents.agg(F.min("document_id")).first()[0]
+    return docs.ingest_event_documents(classified, (last_event or 0) + 1, first_document or 0)
 
 
 def rejected_event_documents(spark: SparkSession, root: str) -> DataFrame:

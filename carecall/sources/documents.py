@@ -121,17 +121,17 @@ def data_values_map(doc: Column) -> Column:
     return F.map_from_entries(F.transform(last, lambda e: F.struct(e["dataElement"], e["value"])))
 
 
-def ingest_event_documents(classified: DataFrame, first_event_id: int) -> DataFrame:
+def ingest_event_documents(classified: DataFrame, first_event_id: int, first_document_id: int) -> DataFrame:
     """Accepted documents as event rows, with new event ids from `first_event_id` upwards.
 
-    Ids are `first_event_id + (document_id - smallest accepted document_id)`:
-    unique, stable on a rerun, and computed without ranking in one task.
+    Ids are `first_event_id + (document_id - first_document_id)`, where
+    `first_document_id` is the smallest document id of the input: unique,
+    stable on a rerun, and computed without ranking rows in one task.
     """
     accepted = classified.where(F.col("reason").isNull())
-    base = accepted.agg(F.min("document_id").alias("_base"))
-    return accepted.crossJoin(F.broadcast(base)).select(  # one-row frame
+    return accepted.select(
         "document_id",
-        (F.lit(first_event_id) + F.col("document_id") - F.col("_base")).alias("event_id"),
+        (F.lit(first_event_id) + F.col("document_id") - F.lit(first_document_id)).alias("event_id"),
         "enrollment_id", "stage_id", F.col("doc.status").alias("status"), "due_at", "occurred_at",
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
         F.lit(False).alias("deleted"), data_values_map(F.col("doc")).alias("data_values"))
