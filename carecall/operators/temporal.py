@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecall.functions.time import month_index, to_day
+from carecall.functions.time import month_index
 
 _PROBE, _POINT = 0, 1
 
