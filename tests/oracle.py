@@ -26,6 +26,8 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -38,7 +40,7 @@ def _norm(v):
 def spark_rows(df) -> list[tuple]:
     out = []
     for row in df.collect():
-        out.append(tuple(_norm(v.asDict(recursive=True) if hasattr(v, "asDict") else v) for v in row))
+        out.append(tuple(_norm(v) for v in row))
     return out
 
 
