@@ -18,7 +18,7 @@ from carecall.functions.time import (
     stamp_day,
     to_day,
 )
-from carecall.functions.rules import status_for_reason
+from carecall.functions.rules import is_later_month, should_restamp, status_for_reason
 
 __all__ = [
     "ELEMENT_TYPE",
@@ -26,11 +26,13 @@ __all__ = [
     "arrival_key",
     "data_value",
     "has_element",
+    "is_later_month",
     "iso_text",
     "merge_payloads",
     "month_index",
     "month_start",
     "parse_payload",
+    "should_restamp",
     "payload_element",
     "sorted_keys",
     "stamp_day",

@@ -81,3 +81,12 @@ def lower_median(spark: SparkSession, values: DataFrame, column: str, relative_e
         if margin >= 1.0:
             raise RuntimeError("could not bracket the median")
         margin = min(1.0, margin * 4)
+
+
+def update_event_payloads(events: DataFrame, patches: DataFrame) -> DataFrame:
+    """Replace the payload text of events by id (`patches`: event_id, data); every other column,
+    `updated_at` included, stays."""
+    new = patches.select("event_id", F.col("data").alias("_patch"), F.lit(True).alias("_hit"))
+    return (events.join(new, "event_id", "left")
+            .withColumn("data", F.when(F.col("_hit").isNotNull(), F.col("_patch")).otherwise(F.col("data")))
+            .select(*EVENT_NAMES))

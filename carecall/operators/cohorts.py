@@ -153,3 +153,11 @@ def purge_patient_events(events: DataFrame, enrollments: DataFrame, patients: Da
     chosen = patients_by_uid(patients, uids).select("patient_id")
     enr = enrollments.select("enrollment_id", "patient_id").join(chosen, "patient_id", "left_semi")
     return events.join(enr.select("enrollment_id"), "enrollment_id", "left_anti")
+
+
+def explode_data_values(events: DataFrame, payload: str = "payload") -> DataFrame:
+    """One row per event and payload element (the typed payload's last copy of each key)."""
+    return events.select("event_id", "stage_id", F.explode(payload).alias("data_element", "_e")).select(
+        "event_id", "stage_id", "data_element", F.col("_e.value").alias("value"),
+        F.col("_e.created").alias("created"), F.col("_e.lastUpdated").alias("last_updated"),
+        F.col("_e.providedElsewhere").alias("provided_elsewhere"))

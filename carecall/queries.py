@@ -79,11 +79,7 @@ def unresolved_event_refs(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_data_values(spark: SparkSession, root: str) -> DataFrame:
     """One row per event and payload element."""
-    typed = _typed(_tables(spark, root))
-    return typed.select("event_id", "stage_id", F.explode("payload").alias("data_element", "e")).select(
-        "event_id", "stage_id", "data_element", F.col("e.value").alias("value"),
-        F.col("e.created").alias("created"), F.col("e.lastUpdated").alias("last_updated"),
-        F.col("e.providedElsewhere").alias("provided_elsewhere"))
+    return cohorts.explode_data_values(_typed(_tables(spark, root)))
 
 
 def payload_element_usage(spark: SparkSession, root: str) -> DataFrame:
