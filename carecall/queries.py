@@ -19,7 +19,7 @@ from carecall.functions.time import month_start
 from carecall.operators import changes as feed
 from carecall.operators import cohorts
 from carecall.operators.temporal import first_per_month, latest_by_key
-from carecall.plans import attribution, first_call, patient_status, working_list
+from carecall.plans import attribution, first_call, patient_status, reporting, working_list
 from carecall.plans.context import program_ids
 from carecall.sources import documents as docs
 from carecall.session import shared_folder
@@ -323,6 +323,13 @@ def patient_status_decisions(spark: SparkSession, root: str) -> DataFrame:
     return patient_status.patient_status_decisions(t, _typed(t), program_ids(t))
 
 
+def call_outcomes_by_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly overdue-call funnel per facility: calls, calls reaching an overdue visit, results, returns."""
+    t = _tables(spark, root)
+    return reporting.call_outcomes_by_facility(t, _typed(t), program_ids(t)).select(
+        "org_unit_uid", "month", "calls", "reached_overdue", "agreed", "reminded", "removed", "returned")
+
+
 # ---------------------------------------------------------------- change feed
 
 def clean_change_feed(spark: SparkSession, root: str) -> DataFrame:
