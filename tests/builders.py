@@ -45,8 +45,8 @@ def change(seq, op, old_status, ev, captured=None):
 
 def tables(spark, events, enrollments=None, patients=None, values=None, changes=None, documents=None):
     enrollments = enrollments if enrollments is not None else [(1, 100, "ACTIVE", T0), (2, 200, "ACTIVE", T0)]
-    patients = patients if patients is not None else [(100, "mAEqUcmcils", "SDXi1tscdL7", T0),
-                                                      (200, "hq1rJeuaFjX", "SDXi1tscdL7", T0)]
+    patients = patients if patients is not None else [(100, "PatientAa01", "FacilityX01", T0),
+                                                      (200, "PatientBb02", "FacilityX01", T0)]
     stages = [(VISIT, "Vb7nQe2RtLk", "visit", "prog"), (CALL, "Cr4mZp8WsYd", "call", "prog"),
               (LAB, "Lx9aTf3HgUo", "lab", "prog"), (4824, "Rf2kWn6JqEs", "referral", "prog")]
     attrs = [(STATUS_ATTR, "Ps3tUw7YbNa", "status"), (LIST_ATTR, "Wl5gHc1MxVr", "list"),

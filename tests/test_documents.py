@@ -9,13 +9,13 @@ from builders import CALL, T0, VISIT, call_payload, event, payload, tables
 from carecall.sources import documents as docs
 from carecall.sources.tables import with_payload
 
-A, B, C = "mAEqUcmcils", "hq1rJeuaFjX", "Zz9noActive"
+A, B, C = "PatientAa01", "PatientBb02", "Zz9noActive"
 
 
 def body(**fields):
-    base = {"program": "prog", "programStage": "Vb7nQe2RtLk", "trackedEntityInstance": A, "orgUnit": "SDXi1tscdL7",
+    base = {"program": "prog", "programStage": "Vb7nQe2RtLk", "trackedEntityInstance": A, "orgUnit": "FacilityX01",
             "status": "COMPLETED", "eventDate": "2024-03-10", "dueDate": "2024-03-10",
-            "dataValues": [{"dataElement": "IxEwYiq1FTq", "value": 143}]}
+            "dataValues": [{"dataElement": "SysBpElem01", "value": 143}]}
     base.update(fields)
     return json.dumps({k: v for k, v in base.items() if v is not None})
 
@@ -47,7 +47,7 @@ def test_reasons_dates_and_values(spark):
     assert set(rows) == {1, 8, 10}
     assert rows[1].event_id == 1000 and rows[8].event_id == 1007
     assert rows[1].enrollment_id == 2 and rows[1].stage_id == VISIT
-    assert rows[1].data_values == {"IxEwYiq1FTq": "143"}
+    assert rows[1].data_values == {"SysBpElem01": "143"}
     assert rows[8].occurred_at == dt.datetime(2024, 4, 2, 10, 15, 0, 500000) == rows[8].due_at
     assert rows[8].data_values == {"X": "b"}
     assert rows[10].occurred_at is None and rows[10].status == "SCHEDULE"
