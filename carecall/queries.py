@@ -9,6 +9,7 @@ be overridden.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from carecall.sources.tables import EVENT_NAMES, SCHEMAS, TrackerTables, read_tr
 from carecall.streaming import feed_jobs, replay
 from carecall.streaming.state import stream_path
 
+_log = logging.getLogger(__name__)
+
 SNAPSHOT_AS_OF = dt.datetime(2024, 9, 30, 23, 0, 0)
 FEED_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 YEAR_END_AS_OF = dt.datetime(2024, 12, 31, 23, 0, 0)
@@ -37,6 +40,18 @@ def _tables(spark: SparkSession, root: str) -> TrackerTables:
     return read_tracker_tables(spark, root)
 
 
+def save_version(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    """Write the next version of a table under the shared folder and read it back.
+
+    Each run writes a new folder (`tables/<job>-<run id>/<table>`); reading the
+    written table back also cuts the plan's lineage, so a later step never
+    recomputes an earlier one after a lost executor.
+    """
+    path = f"{shared_folder(spark)}/tables/{job}-{uuid.uuid4().hex}/{table}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _typed(tables: TrackerTables) -> DataFrame:
     return with_payload(tables.events)
 
@@ -47,9 +62,10 @@ def load_tracker_events(spark: SparkSession, root: str) -> DataFrame:
     """Events with the payload typed as a map; events whose payload is not a JSON object are left out."""
     # A cheap streaming key scan decides JSON-object-ness; the full parse then runs once per kept row.
     objects = _tables(spark, root).events.where(F.json_object_keys("data").isNotNull())
-    typed = with_payload(objects)
-    return typed.select(*[c for c in EVENT_NAMES if c != "data"], F.col("payload").alias("data"),
-                        F.size("payload").alias("n_elements"))
+    typed = with_payload(objects).select(*[c for c in EVENT_NAMES if c != "data"], F.col("payload").alias("data"),
+                                         F.size("payload").alias("n_elements"))
+    save_version(spark, invalid_payload_events(spark, root), "load_tracker_events", "quarantine")
+    return save_version(spark, typed, "load_tracker_events", "tracker_events")
 
 
 def invalid_payload_events(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +216,8 @@ def purge_patient_events(spark: SparkSession, root: str, uids: DataFrame | None
     """The events table without the listed patients' events (by default, those named in posted documents)."""
     t = _tables(spark, root)
     uids = posted_patient_uids(t) if uids is None else uids
-    return cohorts.purge_patient_events(t.events, t.enrollments, t.patients, uids).select(*EVENT_NAMES)
+    kept = cohorts.purge_patient_events(t.events, t.enrollments, t.patients, uids).select(*EVENT_NAMES)
+    return save_version(spark, kept, "purge_patient_events", "tracker_events")
 
 
 # ---------------------------------------------------------------- calls and visits in time
@@ -276,13 +293,23 @@ def first_call_decisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamp_first_call(spark: SparkSession, root: str) -> DataFrame:
+    """The stamp each visit keeps; the next events table with the stamps merged is written."""
     t = _tables(spark, root)
-    return first_call.stamp_first_call(_typed(t), program_ids(t))
+    ids = program_ids(t)
+    typed = _typed(t)
+    save_version(spark, first_call.stamped_events(typed, ids).select(*EVENT_NAMES), "stamp_first_call",
+                 "tracker_events")
+    return first_call.stamp_first_call(typed, ids)
 
 
 def stamp_first_call_with_details(spark: SparkSession, root: str) -> DataFrame:
+    """As `stamp_first_call`; the written events also receive the call's result and reason."""
     t = _tables(spark, root)
-    return first_call.stamp_first_call_with_details(_typed(t), program_ids(t))
+    ids = program_ids(t)
+    typed = _typed(t)
+    save_version(spark, first_call.stamped_events(typed, ids, copy_call_details=True).select(*EVENT_NAMES),
+                 "stamp_first_call_with_details", "tracker_events")
+    return first_call.stamp_first_call_with_details(typed, ids)
 
 
 def stamp_order_sensitivity(spark: SparkSession, root: str) -> DataFrame:
@@ -294,16 +321,24 @@ def stamp_order_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment and backfill
 
 def enrich_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Changed visits; the next events table (updated_at unchanged) is written."""
     t = _tables(spark, root)
     ids = program_ids(t)
     enriched = attribution.enrich_visits(_typed(t), ids)
+    save_version(spark, attribution.events_with_text_payload(enriched, t.events), "enrich_visits", "tracker_events")
     return attribution.enrichment_report(enriched.where(cohorts.id_is("stage_id", ids.visit_stage)))
 
 
 def backfill_call_data(spark: SparkSession, root: str) -> DataFrame:
+    """Changed events of the history backfill; the next events and attribute tables are written."""
     t = _tables(spark, root)
     ids = program_ids(t)
-    enriched = attribution.enrich_visits(_typed(t), ids, all_stages=True)
+    typed = _typed(t)
+    enriched = attribution.enrich_visits(typed, ids, all_stages=True)
+    save_version(spark, attribution.events_with_text_payload(enriched, t.events), "backfill_call_data",
+                 "tracker_events")
+    next_values, _ = patient_status.apply_patient_status(t, typed, ids)
+    save_version(spark, next_values, "backfill_call_data", "attribute_values")
     return attribution.enrichment_report(enriched, with_stage=True)
 
 
@@ -313,8 +348,10 @@ def backfill_decisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_patient_status(spark: SparkSession, root: str) -> DataFrame:
+    """Changed patients; the next attribute table is written."""
     t = _tables(spark, root)
-    _next, written = patient_status.apply_patient_status(t, _typed(t), program_ids(t))
+    next_values, written = patient_status.apply_patient_status(t, _typed(t), program_ids(t))
+    save_version(spark, next_values, "apply_patient_status", "attribute_values")
     return written
 
 
@@ -338,8 +375,9 @@ def clean_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_event_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The events table with the feed applied, written as the next version."""
     t = _tables(spark, root)
-    return feed.apply_event_changes(t.events, t.changes)
+    return save_version(spark, feed.apply_event_changes(t.events, t.changes), "apply_event_changes", "tracker_events")
 
 
 def events_as_of_seq(spark: SparkSession, root: str, max_seq: int | None = None) -> DataFrame:
@@ -356,30 +394,32 @@ def _wl_out(df: DataFrame) -> DataFrame:
     return df.select("patient_id", "value", "created_at", "updated_at", "stored_by")
 
 
-def _rules(spark: SparkSession, root: str, rules: tuple[str, ...], as_of: dt.datetime = FEED_AS_OF):
+def _rules(spark: SparkSession, root: str, rules: tuple[str, ...], job: str, as_of: dt.datetime = FEED_AS_OF):
     t = _tables(spark, root)
     ids = program_ids(t)
-    return working_list.apply_working_list_rules(t, feed.clean_change_feed(t.changes), ids, as_of, rules=rules), ids
+    next_values, written = working_list.apply_working_list_rules(t, feed.clean_change_feed(t.changes), ids, as_of,
+                                                                 rules=rules)
+    return (save_version(spark, next_values, job, "attribute_values"), written), ids
 
 
 def mark_overdue(spark: SparkSession, root: str) -> DataFrame:
-    (_next, written), _ = _rules(spark, root, ("overdue",))
+    (_next, written), _ = _rules(spark, root, ("overdue",), "mark_overdue")
     return _wl_out(written)
 
 
 def mark_upcoming(spark: SparkSession, root: str) -> DataFrame:
-    (_next, written), _ = _rules(spark, root, ("upcoming",))
+    (_next, written), _ = _rules(spark, root, ("upcoming",), "mark_upcoming")
     return _wl_out(written)
 
 
 def mark_called(spark: SparkSession, root: str) -> DataFrame:
-    (_next, written), _ = _rules(spark, root, ("called",))
+    (_next, written), _ = _rules(spark, root, ("called",), "mark_called")
     return _wl_out(written)
 
 
 def working_list_state(spark: SparkSession, root: str) -> DataFrame:
     """Every patient's working-list row after the change feed has been replayed through all rules."""
-    (next_values, _written), ids = _rules(spark, root, ("overdue", "upcoming", "called"))
+    (next_values, _written), ids = _rules(spark, root, ("overdue", "upcoming", "called"), "working_list")
     return working_list.working_list_rows(next_values, ids)
 
 
@@ -389,7 +429,8 @@ def working_list_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def sweep_overdue(spark: SparkSession, root: str, as_of: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
     t = _tables(spark, root)
-    _next, written = working_list.sweep_overdue(t, t.events, program_ids(t), as_of)
+    next_values, written = working_list.sweep_overdue(t, t.events, program_ids(t), as_of)
+    save_version(spark, next_values, "sweep_overdue", "attribute_values")
     return written.select("patient_id", "old_value", "value", "updated_at", "stored_by")
 
 
@@ -412,8 +453,11 @@ def seed_decisions(spark: SparkSession, root: str, as_of: dt.datetime = SNAPSHOT
 
 def seed_working_list(spark: SparkSession, root: str, as_of: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
     t = _tables(spark, root)
-    _next, written = working_list.seed_working_list(t, t.events, program_ids(t), as_of)
-    return _wl_out(written)
+    next_values, written = working_list.seed_working_list(t, t.events, program_ids(t), as_of)
+    save_version(spark, next_values, "seed_working_list", "attribute_values")
+    inserted = _wl_out(written).cache()
+    _log.info("first load of the working list: %d rows inserted or filled", inserted.count())
+    return inserted
 
 
 def maintain_working_list(spark: SparkSession, root: str) -> DataFrame:
@@ -421,10 +465,14 @@ def maintain_working_list(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     ids = program_ids(t)
     seeded, _ = working_list.seed_working_list(t, t.events, ids, SNAPSHOT_AS_OF)
+    seeded = save_version(spark, seeded, "maintain_working_list", "attribute_values_seeded")
     changes = feed.clean_change_feed(t.changes)
     ruled, _ = working_list.apply_working_list_rules(t.with_attribute_values(seeded), changes, ids, FEED_AS_OF)
-    merged_events = feed.apply_event_changes(t.events, t.changes)
+    ruled = save_version(spark, ruled, "maintain_working_list", "attribute_values_feed")
+    merged_events = save_version(spark, feed.apply_event_changes(t.events, t.changes), "maintain_working_list",
+                                 "tracker_events")
     swept, _ = working_list.sweep_overdue(t.with_attribute_values(ruled), merged_events, ids, YEAR_END_AS_OF)
+    swept = save_version(spark, swept, "maintain_working_list", "attribute_values_swept")
     return working_list.working_list_rows(swept, ids)
 
 
@@ -448,7 +496,14 @@ def ingest_event_documents(spark: SparkSession, root: str) -> DataFrame:
     # Two scalars: the largest event id in use and the smallest document id.
     last_event = t.events.agg(F.max("event_id")).first()[0]
     first_document = t.documents.agg(F.min("document_id")).first()[0]
-    return docs.ingest_event_documents(classified, (last_event or 0) + 1, first_document or 0)
+    accepted = save_version(spark, docs.ingest_event_documents(classified, (last_event or 0) + 1, first_document or 0),
+                            "ingest_event_documents", "accepted")
+    save_version(spark, docs.rejected_event_documents(classified), "ingest_event_documents", "quarantine")
+    appended = t.events.unionByName(accepted.select(
+        *[c for c in EVENT_NAMES if c != "data"],
+        F.to_json(F.transform_values("data_values", lambda _k, v: F.struct(v.alias("value")))).alias("data")))
+    save_version(spark, appended, "ingest_event_documents", "tracker_events")
+    return accepted
 
 
 def rejected_event_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -457,8 +512,11 @@ def rejected_event_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_event_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Events as client documents; also written as a folder of JSON-lines files."""
     t = _tables(spark, root)
-    return docs.export_event_documents(_typed(t), t.stages, t.enrollments, t.patients)
+    rendered = docs.export_event_documents(_typed(t), t.stages, t.enrollments, t.patients)
+    docs.write_event_documents(rendered, f"{shared_folder(spark)}/documents/export-{uuid.uuid4().hex}")
+    return rendered
 
 
 # ---------------------------------------------------------------- streams over the change feed
