@@ -1,9 +1,11 @@
 """Ready-to-run reports over a folder of tracker tables.
 
 Every function takes a SparkSession and the folder that holds the tables
-(`<root>/<table>.parquet`) and returns a DataFrame; nothing is collected. The
-dated parameters are the defaults of the follow-up programme's runs and can
-be overridden.
+(`<root>/<table>.parquet`) and returns a DataFrame. Reports that stand for a
+job also write the next versions of the tables the job changes (see
+`save_version`). Apart from a few scalars (a median seq, id bases, a logged
+row count), nothing is collected to the driver. The dated parameters are the
+defaults of the follow-up programme's runs and can be overridden.
 """
 
 from __future__ import annotations
