@@ -7,8 +7,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and splits
-# skewed partitions at run time; the Spark UI stays off for batch runs.
+# skewed partitions at run time; stream state (one entry per event or patient,
+# never expired) lives in RocksDB on local disk rather than in executor memory;
+# the Spark UI stays off for batch runs.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
