@@ -15,8 +15,9 @@ them; repeated rows count once; an empty benchmark gives an empty result.
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,52 +31,55 @@ WINDOW = 8
 FILTER_SIZE = 1 << 23
 MAX_WORDS_KEPT = 500_000  # per task; the table of words starts anew beyond
 WINDOWS = "id long, place int, hash long, slots array<string>, windows int"
-NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*%?([^\W\d_]*)")
-UNITS = set("""mm cm m km g kg mg t l ml s h min hz kb mb gb c f k % inch inches foot feet mile miles yard yards pound
+UNITS = set("""mm cm m km g kg mg t l ml s h min hz kb mb gb c f k inch inches foot feet mile miles yard yards pound
 pounds ounce ounces gram grams meter meters metre metres litre litres liter liters second seconds minute minutes hour
 hours day days week weeks month months year years dollar dollars euro euros cent cents degree degrees percent""".split())
-EDGE = re.compile(r"^[\W_]+|[\W_]+$")
+EDGE = string.punctuation + "«»“”„‘’‚…–—·•¡¿°€£"
+ENDS = (".", "!", "?", ":", "|")
 DROPPED, PLAIN, NAME, NUMERIC, UNIT = range(5)
 PLACEHOLDERS = np.array([0, 0, 11, 12, 13], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 class Templates(dict):
-    """Row of each whitespace-separated word in a table of its hash, kind and whether it ends a sentence."""
-
-    def __init__(self):
-        super().__init__()
-        self.table = np.zeros(1 << 12, [("hash", "u8"), ("kind", "i1"), ("ends", "?")])
+    """Hash of each whitespace-separated word; its last four bits hold the word's kind and whether a sentence ends."""
 
     def __missing__(self, raw: str) -> int:
-        word = EDGE.sub("", raw)
-        kind = PLAIN if word else DROPPED
-        if word and NUMBER.fullmatch(word):
+        word = raw.strip(EDGE)
+        lower = word.lower()
+        if not word:
+            kind = DROPPED
+        elif word[0].isdigit():
             kind = NUMERIC
-        elif word.lower() in UNITS:
+        elif lower in UNITS:
             kind = UNIT
-        elif len(word) > 1 and word[0].isupper() and word[1:].islower():
-            kind = NAME
-        self[raw] = at = len(self)
-        if at == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[at] = (xxhash.xxh64_intdigest(word.lower().encode("utf-8", "replace")), kind,
-                          raw.rstrip("\"')»”")[-1:] in (*".!?:|", ""))
-        return at
+        else:
+            kind = NAME if len(word) > 1 and word[0] != lower[0] and word[1:] == lower[1:] else PLAIN
+        ends = raw.endswith(ENDS) or not word or raw.rstrip("\"')»”").endswith(ENDS)
+        if len(self) >= MAX_WORDS_KEPT:
+            self.clear()
+        self[raw] = found = xxhash.xxh64_intdigest(lower.encode("utf-8", "replace")) & ~15 | kind | ends << 3
+        return found
 
     def of(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Words, template hashes and slot kinds of a text (PLAIN for ordinary words)."""
-        if len(self) > MAX_WORDS_KEPT:
-            self.clear()
         words = text.split()
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))  # may replace the table
-        found = self.table[at]
-        kept = found["kind"] != DROPPED
-        if not kept.all():
-            words, found = [words[i] for i in np.flatnonzero(kept)], found[kept]
-        kind = found["kind"].copy()
-        kind[(kind == NAME) & np.r_[True, found["ends"]][:-1]] = PLAIN  # any word is written so where a sentence starts
-        kind[(kind == UNIT) & np.r_[True, kind != NUMERIC][:-1]] = PLAIN
-        return words, np.where(kind == PLAIN, found["hash"], PLACEHOLDERS[kind]), kind
+        found = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        kind = (found & np.uint64(7)).astype(np.int8)
+        if (kind == DROPPED).any():
+            kept = np.flatnonzero(kind != DROPPED)
+            words, found, kind = [words[i] for i in kept], found[kept], kind[kept]
+        starts = np.ones(len(words), bool)  # any word may be capitalised where a sentence starts
+        starts[1:] = found[:-1] & np.uint64(8)
+        after_number = np.zeros(len(words), bool)
+        after_number[1:] = kind[:-1] == NUMERIC
+        kind[(kind == NAME) & starts | (kind == UNIT) & ~after_number] = PLAIN
+        return words, np.where(kind == PLAIN, found & ~np.uint64(15), PLACEHOLDERS[kind]), kind
+
+
+@lru_cache(maxsize=1)
+def known_templates() -> Templates:
+    """Shared by the tasks that a Python worker runs one after another."""
+    return Templates()
 
 
 def template_windows(text: str, templates: Templates, window: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +101,7 @@ def windows_of(texts: DataFrame, window: int, wanted: np.ndarray | None = None)
     """The template windows of `texts` (id, text), as WINDOWS; `wanted` marks hashes by their last bits."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        templates = Templates()
+        templates = known_templates()
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
@@ -107,7 +111,7 @@ def windows_of(texts: DataFrame, window: int, wanted: np.ndarray | None = None)
                     chosen = wanted[hashes & np.uint64(FILTER_SIZE - 1)]
                     places, hashes = places[chosen], hashes[chosen]
                 for place, hashed in zip(places.tolist(), hashes.view(np.int64).tolist()):
-                    slots = [EDGE.sub("", words[i]).lower() for i in range(place, place + window) if kind[i] != PLAIN]
+                    slots = [words[i].strip(EDGE).lower() for i in range(place, place + window) if kind[i] != PLAIN]
                     rows.append((key, place, hashed, slots, total))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in WINDOWS.split(", ")])
 

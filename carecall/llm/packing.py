@@ -15,8 +15,11 @@ own places; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,24 +32,57 @@ MAX_WORDS_KEPT = 500_000  # per task; the table of encoded words starts anew bey
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+# How byte-level tokenizers write bytes: printable ones as themselves, the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in PRINTABLE)}
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
+
+
 class WordIds(dict):
     """Token ids of a whitespace-separated word as little-endian 32-bit numbers, encoded once.
 
-    Only for tokenizers that drop white space, whose tokens never span it.
+    Only for tokenizers that drop white space, whose tokens never span it. Where
+    a tokenizer also treats lower-case words as one piece of its byte-level
+    model, as is tried out first, such words go to the model directly.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.direct = all(self.by_model(w) == self.encoded(w) == self.encoded(w.upper()) for w in ("a", "the", "überprüfung", "señales"))
+        self.direct = self.direct and self.encoded("word.,") == self.encoded("word") + self.encoded(".,")
+
+    def encoded(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def by_model(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        text = word.decode("utf-8", "replace")
+        stem = text.rstrip(".,;:!?").lower() if self.direct else ""
+        if LETTERS.fullmatch(stem):
+            ids = self.by_model(stem)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+            if len(stem) < len(text):
+                found += self[text[len(stem):].encode()]
+        else:
+            ids = self.encoded(text)
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= MAX_WORDS_KEPT:
             self.clear()
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found
         return found
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """Shared by the tasks that a Python worker runs one after another."""
+    return WordIds(tokenizer)
+
+
 def cuts(tokens: int, capacity: int) -> list[int]:
     """Lengths of a document's pieces: full capacities, then falling powers of two."""
     whole, rest = divmod(tokens, capacity)
@@ -101,7 +137,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
         raise ValueError("capacity must be a power of two")
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         bins = Bins(capacity, TaskContext.get().partitionId() << 40)
         names = [c.split()[0] for c in PIECES.split(", ")]
 

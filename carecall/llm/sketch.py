@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
+from operator import sub, xor
 
 import numpy as np
 import pandas as pd
@@ -26,88 +28,88 @@ from pyspark.sql import functions as F
 
 from carecall.llm.chunks import boundaries
 
-TABLES = 3
 PRINT_CELLS = 8  # per table, in a written fingerprint
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+CHECK = 0x9E3779B97F4B
 
 
-def paragraphs(text: str, mean_bytes: int = 40, least_bytes: int = 8) -> np.ndarray:
-    """Sorted distinct digests of a text's paragraphs: lines, long ones cut where their content says so."""
-    raw, found, last = text.encode("utf-8", "surrogatepass"), set(), 0
-    data = np.frombuffer(raw, np.uint8)
-    cuts = np.union1d(np.flatnonzero(data == 10) + 1, boundaries(data, mean_bytes, least_bytes, 1 << 20)) if raw else []
-    for end in map(int, cuts):
-        found.add(xxhash.xxh3_64_intdigest(raw[last:end]))
-        last = end
-    return np.array(sorted(found), np.uint64)
+def digest(paragraph: bytes) -> int:
+    """48 bits of hash above 16 bits that check them, so that a mixture of digests gives itself away."""
+    hashed = xxhash.xxh3_64_intdigest(paragraph) >> 16
+    return hashed << 16 | hashed * CHECK >> 40 & 0xFFFF
+
+
+def is_digest(value: int) -> bool:
+    return (value >> 16) * CHECK >> 40 & 0xFFFF == value & 0xFFFF
 
 
-def mixed(digests: np.ndarray, which: int) -> np.ndarray:
-    """An independent hash of each digest."""
-    out = digests * MIX[which]
-    return (out ^ (out >> np.uint64(32))) * MIX[3]
+def paragraphs(text: str, mean_bytes: int = 80, least_bytes: int = 8) -> set[int]:
+    """Digests of a text's paragraphs: lines, long ones cut where their content says so."""
+    if not text:
+        return set()
+    raw = text.encode("utf-8", "surrogatepass")
+    data = np.frombuffer(raw, np.uint8)
+    cuts = sorted({*(np.flatnonzero(data == 10) + 1).tolist(), *boundaries(data, mean_bytes, least_bytes, 1 << 20)})
+    return {digest(raw[a:b]) for a, b in zip([0, *cuts], cuts)}
 
 
 class Sketch:
-    """Cells with a count, the sum of digests and the sum of their check hashes, in three tables."""
+    """Three tables of cells; each cell has a count and the XOR of its digests."""
 
-    def __init__(self, digests: np.ndarray, cells: int):
+    def __init__(self, digests: Iterable[int], cells: int):
         """`cells` per table, a power of two."""
-        self.cells = cells
-        self.count = np.zeros(TABLES * cells, np.int64)
-        self.total = np.zeros((2, TABLES * cells), np.uint64)
-        self.add(digests, np.ones(len(digests), np.int64))
-
-    def add(self, digests: np.ndarray, times: np.ndarray) -> None:
-        sign = times.astype(np.uint64)  # negative numbers wrap, as the sums do
-        checks = digests ^ (digests >> np.uint64(31))
-        at = np.concatenate([(mixed(digests, t) >> np.uint64(40)) % np.uint64(self.cells) + np.uint64(t * self.cells)
-                             for t in range(TABLES)]).astype(np.int64)
-        np.add.at(self.count, at, np.tile(times, TABLES))
-        np.add.at(self.total[0], at, np.tile(digests * sign, TABLES))
-        np.add.at(self.total[1], at, np.tile(mixed(checks, 0) * sign, TABLES))
+        self.cells, self.count, self.mixed = cells, [0] * (3 * cells), [0] * (3 * cells)
+        self.add(digests, 1)
+
+    def add(self, digests: Iterable[int], times: int) -> None:
+        """Count each digest in the three cells that its bits name."""
+        count, mixed, last, second, third = self.count, self.mixed, self.cells - 1, self.cells, 2 * self.cells
+        for value in digests:
+            a, b, c = value >> 16 & last, second + (value >> 28 & last), third + (value >> 40 & last)
+            count[a] += times
+            count[b] += times
+            count[c] += times
+            mixed[a] ^= value
+            mixed[b] ^= value
+            mixed[c] ^= value
 
     def minus(self, other: Sketch) -> Sketch:
-        found = Sketch(np.zeros(0, np.uint64), self.cells)
-        found.count, found.total = self.count - other.count, self.total - other.total
+        found = Sketch((), self.cells)
+        found.count = list(map(sub, self.count, other.count))
+        found.mixed = list(map(xor, self.mixed, other.mixed))
         return found
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray] | None:
+    def peel(self) -> tuple[list[int], list[int]] | None:
         """The digests left with count 1 and with count -1; None if some cells cannot be resolved."""
-        digests, signs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        while True:
-            alone = np.flatnonzero(np.abs(self.count) == 1)
-            sign = self.count[alone]
-            keys, checks = self.total[:, alone] * sign.astype(np.uint64)
-            true = mixed(keys ^ (keys >> np.uint64(31)), 0) == checks
-            keys, first = np.unique(keys[true], return_index=True)
-            if not len(keys):
-                break
-            digests.append(keys)
-            signs.append(sign[true][first])
-            self.add(keys, -signs[-1])
-        if self.count.any() or self.total.any():
-            return None
-        found, sign = np.concatenate(digests), np.concatenate(signs)
-        return found[sign > 0], found[sign < 0]
+        plus, minus, last = [], [], self.cells - 1
+
+        def alone_in(cell: int, value: int) -> bool:
+            """A mixture hardly ever passes the check and names the very cell it is in."""
+            return is_digest(value) and value >> (16, 28, 40)[cell // self.cells] & last == cell % self.cells
+
+        while alone := {m: n for i, (n, m) in enumerate(zip(self.count, self.mixed)) if n in (1, -1) and alone_in(i, m)}:
+            if len(plus) + len(minus) > len(self.count):
+                return None  # a mixture did pass, and now comes and goes
+            for times, found in ((1, plus), (-1, minus)):
+                freed = [value for value, n in alone.items() if n == times]
+                found += freed
+                self.add(freed, -times)
+        return None if any(self.mixed) or any(self.count) else (plus, minus)
 
     def written(self) -> str:
-        """Count, digests and checks of every cell, little-endian, in base64."""
-        cells = np.concatenate([self.count.view(np.uint64), *self.total]).astype("<u8")
-        return base64.b64encode(cells.tobytes()).decode()
+        """Every cell's count (32 bits) and digests (64 bits), little-endian, in base64."""
+        return base64.b64encode(struct.pack(f"<{len(self.count)}i{len(self.mixed)}Q", *self.count, *self.mixed)).decode()
 
 
-def difference(old: np.ndarray, new: np.ndarray, cells: int = 64) -> tuple[np.ndarray, np.ndarray]:
+def difference(old: set[int], new: set[int], cells: int = 32) -> tuple[list[int], list[int]]:
     """Paragraph digests only in `old` and only in `new`, recovered from sketches of their difference."""
     while True:
         left = Sketch(old, cells).minus(Sketch(new, cells))
-        # More than four fifths of the cells in use cannot be resolved, so peeling is not tried.
-        if np.count_nonzero(left.count) <= 0.97 * len(left.count) and (found := left.peel()):
+        if found := left.peel():
             return found
         cells *= 2
 
 
-def likeness(old: np.ndarray, new: np.ndarray) -> float:
+def likeness(old: set[int], new: set[int]) -> float:
     """Share of paragraphs that two versions have in common, from 0 to 1."""
     if not len(old) + len(new):
         return 1.0
