@@ -105,7 +105,7 @@ def segments(text: str, scores: WordScores) -> tuple[int, list[tuple[int, int, f
 
 def significant(found: list[float], words: float, model: ToxicityModel) -> np.ndarray:
     """How far each segment score lies beyond what a clean text of this length reaches by chance; 0 if hardly."""
-    excess = model.scale * np.asarray(found, float) - math.log(max(model.space * words, 1e-9))
+    excess = model.scale * np.asarray(found, float) - math.log1p(model.space * words)
     return np.where(excess > LEAST_EXCESS, excess, 0.0)
 
 
@@ -145,9 +145,11 @@ def learn_evidence(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, fl
 
 
 def fit_extremes(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
-    """Lambda and K of the best segment score in clean texts, by moments."""
-    if len(best) < 20 or best.std() < 1e-6:
-        return 1.0, 1.0
+    """Lambda and K of the best segment score in clean texts, by moments; 0 marks a text without segments."""
+    some = best > 0
+    if some.sum() < 20 or best[some].std() < 1e-6:
+        return 1.0, (some.sum() + 1) / (words.sum() + 1)
+    best, words = best[some], words[some]
     scale = math.pi / (math.sqrt(6) * best.std())
     for _ in range(20):  # the mean grows with the logarithm of the length
         rest = best - np.log(np.maximum(words, 1)) / scale
@@ -170,8 +172,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def calibrate(model: ToxicityModel, words: np.ndarray, found: list[list[float]], toxic: np.ndarray) -> None:
     """Set the extreme-value law by the clean ones of these texts, and the curve by all."""
     best = np.array([max(x, default=0.0) for x in found])
-    some = (toxic == 0) & (best > 0)
-    model.scale, model.space = fit_extremes(best[some], words[some])
+    model.scale, model.space = fit_extremes(best[toxic == 0], words[toxic == 0])
     excess = np.array([significant(s, n, model).sum() for n, s in zip(words, found)], float)
     model.slope, model.offset = fit_logistic(np.log1p(excess), toxic)
 
