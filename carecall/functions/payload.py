@@ -5,11 +5,15 @@ A payload is a JSON object such as
 "providedElsewhere": false}}``. It is parsed once, JVM-side, into
 ``map<string, struct<value, created, lastUpdated, providedElsewhere>>``:
 
-* a value that is a JSON number or other non-string token keeps its JSON text;
-  JSON ``null`` becomes NULL;
+* a value that is a JSON number or other non-string token keeps its JSON text,
+  digit by digit; JSON ``null`` becomes NULL;
 * when a key is repeated inside one object, the last copy counts;
-* NULL text, truncated text and JSON that is not an object give a NULL map,
-  while ``{}`` gives an empty map.
+* NULL text, anything that is not strict JSON (truncated, single-quoted, with
+  text behind it) and JSON that is not an object give a NULL map, while ``{}``
+  gives an empty map.
+
+Payloads are changed as text (`merged_text`), because the typed map has neither
+the members it does not know nor the difference between 143 and "143".
 """
 
 from __future__ import annotations
@@ -30,6 +34,11 @@ PAYLOAD_TYPE = T.MapType(T.StringType(), ELEMENT_TYPE)
 _LOOSE_TYPE = T.MapType(T.StringType(), T.StringType())
 
 
+# A bare number, after everything since the last one that is not part of a number: complete strings and other characters.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_MARK = "\ue0f1"  # a private-use character that tells numbers quoted here from strings
+
+
 def _bind(value: Column, body) -> Column:
     """`body(value)` with `value` computed once.
 
@@ -53,6 +62,41 @@ def _last_copy_wins(m: Column) -> Column:
     return _bind(m, dedup)
 
 
+def quoted_numbers(text: Column, mark: str = "") -> Column:
+    """JSON text with bare numbers as strings; Spark's parser would round or rewrite them."""
+    return F.regexp_replace(text, _BARE_NUMBER, f'$1"{mark}$2"')
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one strict JSON object and nothing else. Only inside an array does the parser read to the end."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(items) == 1), F.lit(False))
+
+
+def merged_text(text: Column, patch: Column) -> Column:
+    """Payload text with the members of `patch` (key to JSON text) added or replaced; the others stay as written.
+
+    NULL and malformed text count as an empty object.
+    """
+    def joined(members: Column) -> Column:
+        kept = F.map_filter(members, lambda k, _v: ~F.map_contains_key(patch, k))
+        written = F.transform(F.map_entries(F.map_concat(kept, patch)), lambda e: F.concat(
+            F.regexp_replace(F.to_json(F.array(e["key"])), r"^\[|\]$", ""), F.lit(":"), e["value"]))
+        return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
+    return _bind(F.coalesce(members_text(text), F.create_map().cast(_LOOSE_TYPE)), joined)
+
+
+def members_text(text: Column) -> Column:
+    """A payload's members as a map from key to JSON text, the last copy of a repeated key; NULL when not an object."""
+    def as_json(value: Column) -> Column:
+        bare = value.isNull() | value.rlike(rf"^([{{\[{_MARK}]|(true|false)$)")
+        whole = F.when(bare, F.coalesce(value, F.lit("null"))).otherwise(
+            F.regexp_replace(F.to_json(F.array(value)), r"^\[|\]$", ""))
+        return F.regexp_replace(F.regexp_replace(whole, f'"{_MARK}([^"]*)"', "$1"), _MARK, "")
+    members = F.from_json(quoted_numbers(text, _MARK), _LOOSE_TYPE)
+    return F.when(is_json_object(text), F.transform_values(_last_copy_wins(members), lambda _k, v: as_json(v)))
+
+
 def _typed(text: Column) -> Column:
     def choose(strict: Column) -> Column:
         # An object whose members are not all objects: type each member on its own.
@@ -64,7 +108,7 @@ def _typed(text: Column) -> Column:
 def parse_payload(text: Column | str) -> Column:
     """JSON payload text to the typed payload map (NULL when not a JSON object)."""
     text = F.col(text) if isinstance(text, str) else text
-    return _bind(text, lambda t: _last_copy_wins(_typed(t)))
+    return _bind(text, lambda t: F.when(is_json_object(t), _last_copy_wins(_typed(quoted_numbers(t)))))
 
 
 def with_parsed_payload(df: DataFrame, text_column: str, name: str) -> DataFrame:

@@ -28,25 +28,24 @@ def month_index(day: Column | str) -> Column:
 
 def iso_text(ts: Column | str) -> Column:
     """`yyyy-MM-ddTHH:mm:ss`, with a fraction (trailing zeros removed) only when non-zero."""
-    ts = _col(ts)
-    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.when(ts.isNotNull(), F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
-        F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-    ))
+    return F.translate(_col(ts).cast("timestamp_ntz").cast("string"), " ", "T")
 
 
-_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE_AND_TIME = _DATE + r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 
 
 def stamp_day(text: Column | str) -> Column:
-    """Day of a stored date text: a real `yyyy-MM-dd` date, alone or followed by `T` or a
-    space and a time; NULL otherwise (`2024-04`, `11/04/2024`, `2024-02-30`)."""
+    """Day of a stored text that starts with a real `yyyy-MM-dd` date; NULL otherwise
+    (`2024-04`, `11/04/2024`, `2024-02-30`)."""
     text = _col(text)
-    return F.when(
-        text.rlike(_STAMP_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    return F.when(text.rlike(_DATE), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+
+
+def strict_stamp_day(text: Column | str) -> Column:
+    """As `stamp_day`, but nothing except `T` or a space and a time may follow the date."""
+    text = _col(text)
+    return F.when(text.rlike(_DATE_AND_TIME), stamp_day(text))
 
 
 def arrival_key(created_at: Column | str, event_id: Column | str) -> Column:

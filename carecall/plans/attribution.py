@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, ProgramConfig
-from carecall.functions.payload import PAYLOAD_TYPE, data_value, merge_payloads, sorted_keys
+from carecall.functions.payload import (
+    PAYLOAD_TYPE,
+    data_value,
+    members_text,
+    merge_payloads,
+    merged_text,
+    payload_element,
+    sorted_keys,
+)
 from carecall.functions.time import iso_text
 from carecall.operators import cohorts
 from carecall.operators.temporal import attributed_call, latest_instant_before
@@ -136,12 +144,21 @@ def backfill_decisions(events: DataFrame, ids: ProgramIds, cfg: ProgramConfig =
         F.when(F.col("call_payload").isNotNull(), F.lit("updated")).otherwise(F.lit("no_call")).alias("outcome"))
 
 
-def events_with_text_payload(enriched: DataFrame, original: DataFrame) -> DataFrame:
-    """The next events table: changed rows get the merged payload as JSON text; the rest stay byte for byte."""
-    changes = enriched.where("changed").select(
-        "event_id", F.lit(True).alias("_hit"), F.col("status").alias("_status"),
-        F.when(F.col("payload_changed"), F.to_json("payload")).alias("_data"))
+def events_with_text_payload(enriched: DataFrame, original: DataFrame,
+                             cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The next events table: changed visits get the call's members and the stamp in their JSON text.
+
+    Members of both payloads stay as they were written; the rest of the table stays byte for byte.
+    """
+    calls = original.select(F.col("event_id").alias("call_id"), members_text(F.col("data")).alias("_call"))
+    stamp = F.create_map(F.lit(cfg.first_call_element), F.to_json(payload_element("payload", cfg.first_call_element)))
+    changes = (enriched.where("changed")
+               .select("event_id", "call_id", F.lit(True).alias("_hit"), F.col("status").alias("_status"),
+                       F.when(F.col("payload_changed"), stamp).alias("_stamp"))
+               .join(calls, "call_id", "left").drop("call_id"))
+    patch = F.map_concat(F.map_filter("_call", lambda k, _v: k != cfg.first_call_element), "_stamp")
     return (original.join(changes, "event_id", "left")
             .withColumn("status", F.when(F.col("_hit").isNotNull(), F.col("_status")).otherwise(F.col("status")))
-            .withColumn("data", F.coalesce(F.col("_data"), F.col("data")))
+            .withColumn("data", F.when(F.col("_stamp").isNotNull(), merged_text(F.col("data"), patch))
+                        .otherwise(F.col("data")))
             .select(*original.columns))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG
-from carecall.functions.time import month_start
+from carecall.functions.payload import data_value, has_element
+from carecall.functions.time import month_start, strict_stamp_day
 from carecall.operators import changes as feed
 from carecall.operators import cohorts
 from carecall.operators.temporal import first_per_month, latest_by_key
@@ -276,12 +277,11 @@ def visit_call_attribution(spark: SparkSession, root: str) -> DataFrame:
 def stamp_days(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     ids = program_ids(t)
-    typed = _typed(t)
-    stamps = first_call.visit_stamps(typed, ids)
-    status = typed.select(F.col("event_id").alias("visit_id"), "status")
-    return stamps.join(status, "visit_id").select(
-        F.col("visit_id").alias("event_id"), "status", "stamp_value", "stamp_day",
-        F.col("stamp_day").isNotNull().alias("valid"))
+    element = DEFAULT_CONFIG.first_call_element
+    stamped = _typed(t).where(cohorts.id_is("stage_id", ids.visit_stage) & has_element("payload", element))
+    value = data_value("payload", element)
+    return stamped.select("event_id", "status", value.alias("stamp_value"), strict_stamp_day(value).alias("stamp_day")
+                          ).withColumn("valid", F.col("stamp_day").isNotNull())
 
 
 def restamp_check(spark: SparkSession, root: str) -> DataFrame:
@@ -495,11 +495,7 @@ def _classified(spark: SparkSession, root: str):
 
 def ingest_event_documents(spark: SparkSession, root: str) -> DataFrame:
     t, classified = _classified(spark, root)
-    # Two scalars: the largest event id in use and the smallest document id.
-    last_event = t.events.agg(F.max("event_id")).first()[0]
-    first_document = t.documents.agg(F.min("document_id")).first()[0]
-    accepted = save_version(spark, docs.ingest_event_documents(classified, (last_event or 0) + 1, first_document or 0),
-                            "ingest_event_documents", "accepted")
+    accepted = save_version(spark, docs.ingest_event_documents(classified), "ingest_event_documents", "accepted")
     save_version(spark, docs.rejected_event_documents(classified), "ingest_event_documents", "quarantine")
     appended = t.events.unionByName(accepted.select(
         *[c for c in EVENT_NAMES if c != "data"],

@@ -22,18 +22,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "carecall",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "carecall",
                   driver_memory: str | None = None) -> SparkSession:
     """A session with the defaults above; on a cluster, pass the cluster's master.
 
-    `driver_memory` matters in local mode, where the driver JVM runs every task.
+    Without `shuffle_partitions` the cluster's own setting holds. `driver_memory`
+    matters in local mode, where the driver JVM runs every task.
     """
     builder = SparkSession.builder.master(master).appName(app)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carecall.functions.payload import PAYLOAD_TYPE
+from carecall.functions.payload import PAYLOAD_TYPE, is_json_object, quoted_numbers
 
 
 DOCUMENT_TYPE = T.StructType(
@@ -60,8 +60,8 @@ def parse_date_text(text: Column) -> Column:
 def _parsed(documents: DataFrame) -> DataFrame:
     return documents.select(
         "document_id", "received_at", "body",
-        F.from_json("body", DOCUMENT_TYPE).alias("doc"),
-        F.json_object_keys("body").isNotNull().alias("_is_object"))
+        F.from_json(quoted_numbers(F.col("body")), DOCUMENT_TYPE).alias("doc"),
+        is_json_object(F.col("body")).alias("_is_object"))
 
 
 def _active_enrollments(enrollments: DataFrame) -> DataFrame:
@@ -121,17 +121,17 @@ def data_values_map(doc: Column) -> Column:
     return F.map_from_entries(F.transform(last, lambda e: F.struct(e["dataElement"], e["value"])))
 
 
-def ingest_event_documents(classified: DataFrame, first_event_id: int, first_document_id: int) -> DataFrame:
-    """Accepted documents as event rows, with new event ids from `first_event_id` upwards.
+def ingest_event_documents(classified: DataFrame) -> DataFrame:
+    """Accepted documents as event rows.
 
-    Ids are `first_event_id + (document_id - first_document_id)`, where
-    `first_document_id` is the smallest document id of the input: unique,
-    stable on a rerun, and computed without ranking rows in one task.
+    A document's event has the negative of the document's id. The tracker itself
+    only gives out positive ids, so neither its events nor those that its change
+    feed brings later can take the same one, and a rerun gives the same ids.
     """
     accepted = classified.where(F.col("reason").isNull())
     return accepted.select(
         "document_id",
-        (F.lit(first_event_id) + F.col("document_id") - F.lit(first_document_id)).alias("event_id"),
+        (-F.col("document_id")).alias("event_id"),
         "enrollment_id", "stage_id", F.col("doc.status").alias("status"), "due_at", "occurred_at",
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
         F.lit(False).alias("deleted"), data_values_map(F.col("doc")).alias("data_values"))

@@ -30,7 +30,7 @@ matched AS (
 ),
 stamps AS (
     SELECT v.event_id AS visit_id, el.value AS stamp_value,
-           CASE WHEN regexp_matches(el.value, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$')
+           CASE WHEN regexp_matches(el.value, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN TRY_CAST(substr(el.value, 1, 10) AS DATE) END AS stamp_day,
            TRUE AS has_stamp
     FROM visits v JOIN element el ON el.event_id = v.event_id AND el.key = 'Fc6dLq2NzKe'

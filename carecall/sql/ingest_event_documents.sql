@@ -57,7 +57,7 @@ dv AS (
 ),
 maps AS (SELECT document_id, map_from_entries(list(struct_pack(k := k, v := v))) AS data_values FROM dv GROUP BY 1)
 SELECT a.document_id,
-       (SELECT max(event_id) FROM tracker_events) + 1 + a.document_id - (SELECT min(document_id) FROM event_documents) AS event_id,
+       -a.document_id AS event_id,
        a.enrollment_id, a.stage_id, a.status, a.due_at, a.occurred_at, a.received_at AS created_at,
        a.received_at AS updated_at, FALSE AS deleted, coalesce(m.data_values, MAP {}) AS data_values
 FROM accepted a LEFT JOIN maps m ON m.document_id = a.document_id

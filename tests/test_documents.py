@@ -43,9 +43,9 @@ def test_reasons_dates_and_values(spark):
     reasons = {r.document_id: r.reason for r in docs.rejected_event_documents(classified).collect()}
     assert reasons == {2: "retry", 3: "bad_date", 4: "unknown_stage", 5: "unknown_patient",
                        6: "no_active_enrollment", 7: "malformed", 9: "bad_date", 11: "malformed"}
-    rows = {r.document_id: r for r in docs.ingest_event_documents(classified, 1000, 1).collect()}
+    rows = {r.document_id: r for r in docs.ingest_event_documents(classified).collect()}
     assert set(rows) == {1, 8, 10}
-    assert rows[1].event_id == 1000 and rows[8].event_id == 1007
+    assert rows[1].event_id == -1 and rows[8].event_id == -8
     assert rows[1].enrollment_id == 2 and rows[1].stage_id == VISIT
     assert rows[1].data_values == {"SysBpElem01": "143"}
     assert rows[8].occurred_at == dt.datetime(2024, 4, 2, 10, 15, 0, 500000) == rows[8].due_at
@@ -66,8 +66,7 @@ def test_export_then_ingest_round_trip(spark):
                            F.col("tracked_entity_instance").alias("trackedEntityInstance"), "status",
                            F.col("event_date").alias("eventDate"), F.col("due_date").alias("dueDate"),
                            F.col("data_values").alias("dataValues"))).alias("body"))
-    back = docs.ingest_event_documents(
-        docs.classify_documents(bodies, t.stages, t.patients, t.enrollments), 10, 101)
+    back = docs.ingest_event_documents(docs.classify_documents(bodies, t.stages, t.patients, t.enrollments))
     got = {r.document_id - 100: (r.enrollment_id, r.stage_id, r.status, r.due_at, r.occurred_at, r.data_values)
            for r in back.collect()}
     want = {r.event_id: (r.enrollment_id, r.stage_id, r.status, r.due_at, r.occurred_at,
