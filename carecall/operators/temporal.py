@@ -4,9 +4,9 @@ Spark has no native as-of join, and a range condition inside an equi-join is
 quadratic per key. These operators instead cut each key's timeline into
 time segments:
 
-* rows of one (key, segment) are ordered inside a small window, where a
-  segment is a calendar day (day-grain rules) or a fixed time bucket, an hour
-  by default (time-grain rules);
+* the distinct times of one (key, segment) are ordered inside a small window,
+  where a segment is a calendar day (day-grain rules) or a fixed time bucket, an
+  hour by default (time-grain rules);
 * what earlier segments contribute is carried in from a per-(key, segment)
   aggregate, whose size per key is bounded by the number of segments in the
   time span, not by the number of rows.
@@ -17,6 +17,8 @@ partitions, and no single task ever holds a whole key's history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,32 @@ def time_segment(ts: Column, minutes: int) -> Column:
     return F.unix_date(ts.cast("date")).cast("bigint") * per_day + F.floor(minute_of_day / minutes).cast("bigint")
 
 
+def _at_instants(probes: DataFrame, probe_time: str, points: DataFrame, key: str, out: str, pick: Callable[[str], Column],
+                 backward: bool, inclusive: bool, segment_minutes: int) -> DataFrame:
+    """`probes` with `out`: the `pick` of the values `_v` of all points (key, _t, _v) on one side of the probe time.
+
+    Only distinct (key, instant) rows are ordered, and the answers are joined
+    back, so neither repeated times nor wide rows make a window larger.
+    """
+    asked = probes.select(key, F.col(probe_time).alias("_t"), F.lit(None).cast(points.schema["_v"].dataType).alias("_v"),
+                          F.lit(True).alias("_asked"))
+    instants = (points.withColumn("_asked", F.lit(False)).unionByName(asked).where(F.col("_t").isNotNull())
+                .groupBy(key, "_t").agg(pick("_v").alias("_v"), F.max("_asked").alias("_asked"))
+                .withColumn("_seg", time_segment(F.col("_t"), segment_minutes)))
+
+    def along(column: str) -> Column:
+        return F.col(column).asc() if backward else F.col(column).desc()
+
+    in_segment = Window.partitionBy(key, "_seg").orderBy(along("_t")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    other_segments = Window.partitionBy(key).orderBy(along("_seg")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (instants.groupBy(key, "_seg").agg(pick("_v").alias("_v"))
+             .select(key, "_seg", pick("_v").over(other_segments).alias("_carry")))
+    answers = (instants.withColumn("_here", pick("_v").over(in_segment)).where("_asked").join(carry, [key, "_seg"], "left")
+               .select(key, F.col("_t").alias(probe_time), F.coalesce("_here", "_carry").alias(out)))
+    return probes.join(answers, [key, probe_time], "left").select(*probes.columns, out)
+
+
 def latest_instant_before(probes: DataFrame, points: DataFrame, key: str, probe_time: str,
                           point_time: str, out: str, inclusive: bool = False,
                           segment_minutes: int = 60) -> DataFrame:
@@ -63,62 +91,18 @@ def latest_instant_before(probes: DataFrame, points: DataFrame, key: str, probe_
 
     For each probe row, `out` is the latest point time of the same key that is
     strictly before the probe time (or at or before it when `inclusive`).
-    Probes with a NULL time get NULL. Points at one instant count once.
-    Rows are ordered only inside (key, time segment) windows of
-    `segment_minutes`; earlier segments contribute through a per-segment
-    maximum.
+    Probes with a NULL time get NULL.
     """
-    pts = points.select(F.col(key), F.col(point_time).alias("_t")).where(F.col("_t").isNotNull())
-    probe_cols = probes.columns
-    tagged_probes = probes.select(F.col(key), F.col(probe_time).alias("_t"),
-                                  F.struct(*[F.col(c) for c in probe_cols]).alias("_row"))
-    timeline = (pts.withColumn("_row", F.lit(None).cast(tagged_probes.schema["_row"].dataType))
-                .withColumn("_kind", F.lit(_POINT))
-                .unionByName(tagged_probes.withColumn("_kind", F.lit(_PROBE)))
-                .withColumn("_seg", time_segment(F.col("_t"), segment_minutes)))
-    # Same-instant ties: points first when inclusive, probes first when strict.
-    kind_order = F.col("_kind").desc() if inclusive else F.col("_kind").asc()
-    same_seg = Window.partitionBy(key, "_seg").orderBy("_t", kind_order).rowsBetween(Window.unboundedPreceding, -1)
-    in_seg = timeline.withColumn(
-        "_in_seg", F.max(F.when(F.col("_kind") == _POINT, F.col("_t"))).over(same_seg))
-    carry = (timeline.where(F.col("_seg").isNotNull()).groupBy(key, "_seg")
-             .agg(F.max(F.when(F.col("_kind") == _POINT, F.col("_t"))).alias("_seg_last"))
-             .withColumn("_carry", F.max("_seg_last").over(
-                 Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)))
-             .select(key, "_seg", "_carry"))
-    resolved = (in_seg.where(F.col("_kind") == _PROBE)
-                .join(carry, [key, "_seg"], "left")
-                .select("_row", F.coalesce("_in_seg", "_carry").alias(out)))
-    return resolved.select(*[F.col("_row")[c].alias(c) for c in probe_cols], out)
+    instants = points.select(F.col(key), F.col(point_time).alias("_t"), F.col(point_time).alias("_v"))
+    return _at_instants(probes, probe_time, instants, key, out, F.max, True, inclusive, segment_minutes)
 
 
 def earliest_point_from(probes: DataFrame, points: DataFrame, key: str, probe_time: str, point_time: str,
                         point_value: Column, out: str, segment_minutes: int = 60) -> DataFrame:
     """Forward as-of join: for each probe, the least `point_value` among points of the same key
     at or after the probe time (make `point_value` a struct that starts with the time)."""
-    pts = points.select(F.col(key), F.col(point_time).alias("_t"), point_value.alias("_v")).where(
-        F.col("_t").isNotNull())
-    probe_cols = probes.columns
-    tagged_probes = probes.select(F.col(key), F.col(probe_time).alias("_t"),
-                                  F.struct(*[F.col(c) for c in probe_cols]).alias("_row"))
-    timeline = (pts.withColumn("_row", F.lit(None).cast(tagged_probes.schema["_row"].dataType))
-                .withColumn("_kind", F.lit(_POINT))
-                .unionByName(tagged_probes.withColumn("_v", F.lit(None).cast(pts.schema["_v"].dataType))
-                             .withColumn("_kind", F.lit(_PROBE)))
-                .withColumn("_seg", time_segment(F.col("_t"), segment_minutes)))
-    # Probes sort before points at one instant, so a point at the probe's time counts.
-    same_seg = Window.partitionBy(key, "_seg").orderBy("_t", "_kind").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    in_seg = timeline.withColumn("_in_seg", F.min("_v").over(same_seg))
-    carry = (timeline.where(F.col("_seg").isNotNull()).groupBy(key, "_seg")
-             .agg(F.min("_v").alias("_seg_first"))
-             .withColumn("_carry", F.min("_seg_first").over(
-                 Window.partitionBy(key).orderBy(F.col("_seg").desc()).rowsBetween(Window.unboundedPreceding, -1)))
-             .select(key, "_seg", "_carry"))
-    resolved = (in_seg.where(F.col("_kind") == _PROBE)
-                .join(carry, [key, "_seg"], "left")
-                .select("_row", F.coalesce("_in_seg", "_carry").alias(out)))
-    return resolved.select(*[F.col("_row")[c].alias(c) for c in probe_cols], out)
+    instants = points.select(F.col(key), F.col(point_time).alias("_t"), point_value.alias("_v"))
+    return _at_instants(probes, probe_time, instants, key, out, F.min, False, True, segment_minutes)
 
 
 def first_per_month(call_rows: DataFrame, keys: list[str], time: str = "call_at", id_col: str = "call_id") -> DataFrame:

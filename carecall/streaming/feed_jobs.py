@@ -86,7 +86,11 @@ def stream_working_list(spark: SparkSession, tables: TrackerTables, changes: Dat
                                   F.col("_f.enr_created").alias("insert_created_at")), batch_id)
 
     run_to_end(state, handle, f"{folder}/checkpoint", "update")
-    final_writes = _latest_delta_rows(deltas.read_all(), "patient_id")
+    # A later batch may only repeat a write; the first batch that reported it made it.
+    final_writes = (deltas.read_all().groupBy("patient_id").agg(
+        F.min_by(F.struct("last_seq", "value", "written_at"), F.struct(-F.col("last_seq"), F.col("version"))).alias("_l"),
+        F.max_by(F.struct("first_seq", "insert_created_at"), F.col("version")).alias("_f"))
+        .select("patient_id", "_l.*", "_f.*"))
     next_values, _ = upsert_attributes(tables.attribute_values, ids.working_list, final_writes, None, cfg.writer)
     return working_list.working_list_rows(next_values, ids)
 
