@@ -7,7 +7,7 @@ not depend on delivery order or on how the feed is split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecall.sources.tables import EVENT_NAMES
@@ -57,6 +57,26 @@ def apply_event_changes(events: DataFrame, changes: DataFrame, max_seq: int | No
     return apply_images(events, latest_images(changes, max_seq))
 
 
+def feed_gaps(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes that do not continue their event's history, the sign that the feed lost a change.
+
+    An insert of an event that is known, an update of one that is not, or an
+    update from another status than the one the event last had. One event has
+    few changes, so each window is small.
+    """
+    history = Window.partitionBy("event_id").orderBy("seq")
+    snapshot = events.groupBy("event_id").agg(F.max(F.struct("status")).alias("_snapshot"))
+    checked = (clean_change_feed(changes).select("seq", "op", "event_id", "old_status", "status")
+               .join(snapshot, "event_id", "left")
+               .withColumn("_before", F.coalesce(F.lag(F.struct("status")).over(history), F.col("_snapshot")))
+               .withColumn("known_status", F.col("_before.status")))
+    known, insert, update = F.col("_before").isNotNull(), F.col("op") == "INSERT", F.col("op") == "UPDATE"
+    problem = (F.when(insert & known, F.lit("known_event")).when(update & ~known, F.lit("unknown_event"))
+               .when(update & ~F.col("old_status").eqNullSafe(F.col("known_status")), F.lit("status_gap")))
+    return checked.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
+        "seq", "event_id", "problem", "old_status", "known_status")
+
+
 def lower_median(spark: SparkSession, values: DataFrame, column: str, relative_error: float = 1e-4) -> int | None:
     """Exact lower median of the distinct values of a column, without sorting them in one task.
 

@@ -144,6 +144,19 @@ def backfill_decisions(events: DataFrame, ids: ProgramIds, cfg: ProgramConfig =
         F.when(F.col("call_payload").isNotNull(), F.lit("updated")).otherwise(F.lit("no_call")).alias("outcome"))
 
 
+def backfill_overwrites(events: DataFrame, ids: ProgramIds, cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The element values of visits that enrichment would replace, one row per visit and element."""
+    matched = visit_call_attribution(events, ids, cfg, ["payload"]).where(F.col("call_payload").isNotNull())
+    stamp = first_call_stamp(F.col("call_at"), F.col("call_created_at"), F.col("call_updated_at"))["value"]
+    held = matched.select("visit_id", "call_id", "call_payload", stamp.alias("_stamp"),
+                          F.explode("payload").alias("data_element", "_old"))
+    is_stamp = F.col("data_element") == cfg.first_call_element
+    written = held.where(is_stamp | F.map_contains_key("call_payload", F.col("data_element"))).select(
+        "visit_id", "call_id", "data_element", F.col("_old.value").alias("old_value"),
+        F.when(is_stamp, F.col("_stamp")).otherwise(F.col("call_payload")[F.col("data_element")]["value"]).alias("new_value"))
+    return written.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def events_with_text_payload(enriched: DataFrame, original: DataFrame,
                              cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
     """The next events table: changed visits get the call's members and the stamp in their JSON text.

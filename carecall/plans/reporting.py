@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, ProgramConfig
 from carecall.functions.payload import data_value
-from carecall.functions.time import month_start
+from carecall.functions.time import month_start, to_day
+from carecall.operators import cohorts
+from carecall.operators.temporal import earliest_point_from, latest_point_before_day
 from carecall.plans.attribution import visit_call_attribution
 from carecall.plans.context import ProgramIds
 from carecall.plans.first_call import match_overdue_visit
-from carecall.sources.tables import TrackerTables
+from carecall.sources.tables import TrackerTables, id_is
 
 
 def call_outcomes_by_facility(tables: TrackerTables, events: DataFrame, ids: ProgramIds,
@@ -44,3 +48,34 @@ def call_outcomes_by_facility(tables: TrackerTables, events: DataFrame, ids: Pro
             .groupBy("org_unit_uid", "month")
             .agg(*[F.sum(c).alias(c) for c in ["calls", "reached_overdue", "agreed", "reminded", "removed",
                                                 "returned"]]))
+
+
+def overdue_call_coverage(tables: TrackerTables, ids: ProgramIds, as_of: dt.date,
+                          cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per facility and month: visits that became overdue before `as_of`, and how many got a call in time.
+
+    A visit is overdue when its patient did not attend by the end of the due
+    day. A call counts for the latest such visit due before the call's day,
+    unless the patient came to a visit in between. An earlier due visit has no
+    later next visit, so the latest one alone decides.
+    """
+    visits = tables.events.where(id_is("stage_id", ids.visit_stage))
+    due, attended = to_day("due_at"), F.coalesce(F.col("status").isin(*cfg.attended_statuses), F.lit(False))
+    late = F.when(F.col("occurred_at").isNull(), ~attended).otherwise(to_day("occurred_at") > due)
+    overdue = visits.where(~F.col("deleted") & (due < F.lit(as_of)) & late).select(
+        "event_id", "enrollment_id", "due_at", F.date_add(due, 1).cast("timestamp_ntz").alias("_from"))
+    overdue = earliest_point_from(overdue, visits.select("enrollment_id", "occurred_at"), "enrollment_id", "_from",
+                                  "occurred_at", F.col("occurred_at"), "next_at")
+    calls = cohorts.calls(tables.events, ids.call_stage).where(F.col("occurred_at").isNotNull()).select(
+        "enrollment_id", F.col("occurred_at").alias("call_at"))
+    reached = latest_point_before_day(calls, overdue, "enrollment_id", to_day("call_at"), due,
+                                      F.struct("due_at", "event_id", "next_at"), "_visit")
+    reached = reached.where(F.col("_visit").isNotNull() & F.coalesce(F.col("_visit.next_at") > F.col("call_at"), F.lit(True)))
+    called = reached.select(F.col("_visit.event_id").alias("event_id")).distinct().withColumn("_called", F.lit(1))
+    counts = (overdue.join(called, "event_id", "left").groupBy("enrollment_id", month_start("due_at").alias("month"))
+              .agg(F.count(F.lit(1)).alias("overdue_visits"), F.count("_called").alias("called_visits")))
+    facility = (tables.enrollments.select("enrollment_id", "patient_id")
+                .join(tables.patients.select("patient_id", "org_unit_uid"), "patient_id"))
+    return (counts.join(facility, "enrollment_id", "left").groupBy("org_unit_uid", "month")
+            .agg(F.sum("overdue_visits").alias("overdue_visits"), F.sum("called_visits").alias("called_visits"))
+            .withColumn("coverage", F.col("called_visits") / F.col("overdue_visits")))

@@ -369,8 +369,26 @@ def call_outcomes_by_facility(spark: SparkSession, root: str) -> DataFrame:
         "org_unit_uid", "month", "calls", "reached_overdue", "agreed", "reminded", "removed", "returned")
 
 
+def overdue_call_coverage(spark: SparkSession, root: str, as_of: dt.date = SNAPSHOT_AS_OF.date()) -> DataFrame:
+    """Monthly share of overdue visits per facility that received a call before the next visit."""
+    t = _tables(spark, root)
+    return reporting.overdue_call_coverage(t, program_ids(t), as_of)
+
+
+def backfill_overwrites(spark: SparkSession, root: str) -> DataFrame:
+    """Element values that `backfill_call_data` would replace, for review before it runs."""
+    t = _tables(spark, root)
+    return attribution.backfill_overwrites(_typed(t), program_ids(t))
+
+
 # ---------------------------------------------------------------- change feed
 
+def change_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Changes that do not follow from their event's state before them."""
+    t = _tables(spark, root)
+    return feed.feed_gaps(t.events, t.changes)
+
+
 def clean_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.clean_change_feed(_tables(spark, root).changes).select(
         "seq", "op", "old_status", "event_id", "stage_id", "status", "first_captured_at", "copies")
