@@ -1,9 +1,12 @@
 """Passages that repeat across documents, by content-defined chunking.
 
-A gear hash rolls over the bytes of each text and cuts a chunk wherever its top
-bits are zero. Cuts depend on the last 32 bytes only, so an insertion moves the
-chunks around it and no others. Chunks are deduplicated by digest over all
-documents; neighbouring chunks that other documents hold too form a passage.
+A gear hash rolls over the bytes of each text, and a chunk ends wherever the
+hash is the smallest of some window of places. Cuts depend on the nearby bytes
+only, so an insertion moves the chunks around it and no others, and a repeated
+passage longer than two windows always holds a whole chunk. Chunks are
+deduplicated by digest over all documents; neighbouring chunks that other
+documents hold too form the core of a passage, which is then extended byte by
+byte to where the texts part.
 
 Rules for odd input: NULL and empty texts have no chunks; rows that repeat a
 doc_id count as one document, so they do not repeat each other; rows without id
@@ -17,12 +20,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecall.llm.tables import saved
 
-CHUNKS = "doc_id long, place int, first_byte int, end_byte int, words int, digest binary"
+WINDOW_BYTES = 96  # chunks are half as long on average
+HASHED_BYTES = 32  # what the rolling hash sees
+REACH = 256  # a core ends less than two windows and a hash before its passage does
+INSIDE = 64  # bytes of the core that are looked at to end a passage between words
+CHUNKS = "doc_id long, copy int, first_byte int, end_byte int, words int, digest long"
 # One random 32-bit number per byte value, from a fixed seed.
 GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, np.uint64).astype(np.uint32)
 
@@ -51,43 +58,149 @@ def boundaries(data: np.ndarray, mean_bytes: int, least_bytes: int, most_bytes:
     return found
 
 
-def chunk(documents: DataFrame, mean_bytes: int = 48, least_bytes: int = 16, most_bytes: int = 512) -> DataFrame:
-    """The chunks of each whole text of `documents` (doc_id, text), with the words that begin in them."""
+def smallest_places(data: np.ndarray, window: int) -> list[int]:
+    """End of each chunk: after the places whose hash is the smallest of any `window` places in a row.
+
+    In text that repeats itself within a few bytes every place ties; of those only each 16th counts.
+    """
+    if len(data) <= window:
+        return [len(data)] if len(data) else []
+    hashes = gear_hash(data)
+    least = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(data), dtype=np.uint64)
+    span = 1
+    while span < window:
+        step = min(span, window - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    found = np.unique(least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    tied = np.r_[False, (hashes[found[1:]] == hashes[found[:-1]]) & (np.diff(found) < 16)]
+    if tied.any():
+        order = np.arange(len(found))
+        found = found[(order - np.maximum.accumulate(np.where(tied, 0, order))) % 16 == 0]
+    ends = (found + 1).tolist()
+    return ends if ends[-1] == len(data) else [*ends, len(data)]
+
+
+def chunk(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+    """The chunks of each whole text of `documents` (doc_id, text), with the words that begin in them.
+
+    `copy` tells texts apart that share a doc_id. A digest includes the bytes that the cut before the chunk depends on.
+    """
 
     def chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, copy, text in zip(batch["doc_id"], batch["copy"], batch["text"]):
                 raw = text.encode("utf-8", "surrogatepass")
                 data = np.frombuffer(raw, np.uint8)
                 space = (data == 32) | ((data >= 9) & (data <= 13))
                 begun = np.r_[0, np.cumsum(~space & np.r_[True, space[:-1]])]
-                last = 0
-                for place, end in enumerate(boundaries(data, mean_bytes, least_bytes, most_bytes)):
-                    rows.append((doc_id, place, last, end, int(begun[end] - begun[last]), xxhash.xxh3_128_digest(raw[last:end])))
-                    last = end
+                ends = smallest_places(data, window)
+                words = np.diff(begun[[0, *ends]]).tolist()
+                for last, end, n in zip([0, *ends], ends, words):
+                    digest = xxhash.xxh3_64_intdigest(raw[max(last - HASHED_BYTES, 0):end])
+                    rows.append((doc_id, copy, last, end, n, digest - (1 << 63)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in CHUNKS.split(", ")])
 
-    texts = documents.where("doc_id is not null and text <> ''").select("doc_id", "text")
-    return texts.mapInPandas(chunked, CHUNKS)
+    return _texts(documents).mapInPandas(chunked, CHUNKS)
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.where("doc_id is not null and text <> ''").select("doc_id", F.hash("text").alias("copy"), "text")
+
+
+def common_start(a: bytes, b: bytes) -> int:
+    """Number of bytes that two strings begin with alike."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def extended_left(own: bytes, at: int, other: bytes, other_at: int) -> tuple[int, int]:
+    """How many bytes before `at` the passage begins, at a whole word, and the words this adds."""
+    start = at - common_start(own[:at][::-1], other[:other_at][::-1])
+    if start and not own[start - 1:start].isspace():
+        while start < len(own) and not own[start:start + 1].isspace():
+            start += 1
+    start = len(own) - len(own[start:].lstrip())
+    return at - start, len(own[start:at].split())
+
+
+def extended_right(own: bytes, at: int, other: bytes, other_at: int) -> tuple[int, int]:
+    """How many bytes after `at` the passage ends, with a whole word, and the words this adds."""
+    end = at + common_start(own[at:], other[other_at:])
+    goes_on = 0 < at < end and len(own[at - 1:at + 1].strip()) == 2  # the first of these words began before
+    begun = len(own[at:end].split()) - goes_on
+    if end < len(own) and not own[end:end + 1].isspace():
+        begun -= end > 0 and not own[end - 1:end].isspace()
+        while end and not own[end - 1:end].isspace():
+            end -= 1
+    return len(own[:end].rstrip()) - at, begun
+
+
+def extensions(left: pd.Series, own: pd.Series, at: pd.Series, other: pd.Series, other_at: pd.Series) -> pd.DataFrame:
+    found = [(extended_left if a else extended_right)(*rest) for a, *rest in zip(left, own, at, other, other_at)]
+    return pd.DataFrame(found, columns=["reach", "words"])
+
+
+def surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """`places` (doc_id, copy, left, byte) with the `near` bytes there, most of them on the outer side."""
+    wanted = places.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("left", "byte")).alias("places"))
+    raw, before = F.col("text").cast("binary"), _bytes_before(F.col("p.left"), F.col("p.byte"))
+    after = F.when(F.col("p.left"), INSIDE).otherwise(REACH)
+    return (_texts(documents).join(wanted, ["doc_id", "copy"]).select("doc_id", "copy", "text", F.explode("places").alias("p"))
+            .select("doc_id", "copy", "p.left", "p.byte", F.substring(raw, F.col("p.byte") - before + 1, before + after).alias("near"))
+            .dropDuplicates(["doc_id", "copy", "left", "byte"]))
+
+
+def _bytes_before(left: Column, byte: Column) -> Column:
+    return F.least(byte, F.when(left, REACH).otherwise(INSIDE))
 
 
-def repeated_passages(documents: DataFrame, least_words: int = 30) -> DataFrame:
+def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     """(doc_id, first_byte, end_byte, words, first_doc_id) for each passage that another document holds too.
 
-    A passage is a run of neighbouring repeated chunks in which at least
-    `least_words` words begin. The chunks at its two ends usually reach past the
-    repeated text and do not count, so `least_words` should lie below the
-    length that must be found. `first_doc_id` is the smallest id holding a part
-    of it: where it equals `doc_id` the passage is the copy to keep.
+    A passage is a run of neighbouring repeated chunks, extended at both ends as
+    far as the documents with the smallest and the largest id that hold the
+    chunk there go on alike. It begins and ends with whole words, at least
+    `least_words` of them. `first_doc_id` is the smallest id holding a part of
+    it: where it equals `doc_id` the passage is the copy to keep.
     """
     chunks = saved(chunk(documents), "chunks")
-    shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("other"))
-              .where("first_doc_id <> other").select("digest", "first_doc_id"))
+    shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+              .where("first_doc_id <> last_doc_id"))
     # Both sides of the join are files, so adaptive execution can split a chunk that very many documents hold.
-    repeated = chunks.join(saved(shared, "shared-chunks"), "digest").drop("digest").distinct()
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place", "first_byte", "end_byte"))
-    return (repeated.withColumn("run", run).groupBy("doc_id", "run")
-            .agg(F.min("first_byte").alias("first_byte"), F.max("end_byte").alias("end_byte"),
-                 F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("words") >= least_words).drop("run"))
+    repeated = saved(chunks.join(saved(shared, "shared-chunks"), "digest"), "repeated-chunks")
+    text = Window.partitionBy("doc_id", "copy").orderBy("first_byte")
+    begins = F.when(F.lag("end_byte").over(text) == F.col("first_byte"), 0).otherwise(1)
+    holders = F.struct("digest", F.array("first_doc_id", "last_doc_id").alias("ids"))
+    cores = (repeated.dropDuplicates(["doc_id", "copy", "first_byte"]).withColumn("begins", begins)
+             .withColumn("run", F.sum("begins").over(text)).groupBy("doc_id", "copy", "run")
+             .agg(F.min("first_byte").alias("first_byte"), F.max("end_byte").alias("end_byte"), F.sum("words").alias("words"),
+                  F.min("first_doc_id").alias("first_doc_id"), F.min_by(holders, "first_byte").alias("before"),
+                  F.max_by(holders, "first_byte").alias("after")))
+    sides = F.explode(F.array(F.struct(F.lit(True).alias("left"), F.col("first_byte").alias("byte"), F.col("before").alias("at")),
+                              F.struct(F.lit(False).alias("left"), F.col("end_byte").alias("byte"), F.col("after").alias("at"))))
+    core = ["doc_id", "copy", "first_byte", "end_byte", "words", "first_doc_id"]
+    open_ends = (cores.select(*core, sides.alias("s")).select(*core, "s.left", "s.byte", "s.at.digest", F.explode("s.at.ids").alias("other_id"))
+                 .where("other_id <> doc_id"))
+    places = (repeated.where("doc_id in (first_doc_id, last_doc_id)").groupBy(F.col("doc_id").alias("other_id"), "digest")
+              .agg(F.min(F.struct("copy", "first_byte", "end_byte")).alias("o")))
+    ends = saved(saved(open_ends, "open-ends").join(saved(places, "places"), ["other_id", "digest"])
+                 .select(*core, "left", "byte", "other_id", F.col("o.copy").alias("other_copy"),
+                         F.when(F.col("left"), F.col("o.first_byte")).otherwise(F.col("o.end_byte")).alias("other_byte")), "passage-ends")
+    own = ends.select("doc_id", "copy", "left", "byte")
+    others = ends.select(F.col("other_id").alias("doc_id"), F.col("other_copy").alias("copy"), "left", F.col("other_byte").alias("byte"))
+    near = saved(surroundings(documents, own.unionByName(others)), "surroundings")
+    other_near = near.select(F.col("doc_id").alias("other_id"), F.col("copy").alias("other_copy"), "left",
+                             F.col("byte").alias("other_byte"), F.col("near").alias("other_near"))
+    extended = F.pandas_udf(extensions, "reach int, words int")
+    reached = (ends.join(near, ["doc_id", "copy", "left", "byte"]).join(other_near, ["other_id", "other_copy", "left", "other_byte"])
+               .select(*core, "left", extended("left", "near", _bytes_before(F.col("left"), F.col("byte")), "other_near",
+                                               _bytes_before(F.col("left"), F.col("other_byte"))).alias("more")))
+    return (reached.groupBy(core).agg(F.max(F.when(F.col("left"), F.col("more"))).alias("l"), F.max(F.when(~F.col("left"), F.col("more"))).alias("r"))
+            .select("doc_id", (F.col("first_byte") - F.col("l.reach")).alias("first_byte"), (F.col("end_byte") + F.col("r.reach")).alias("end_byte"),
+                    (F.col("words") + F.col("l.words") + F.col("r.words")).alias("words"), "first_doc_id")
+            .where(F.col("words") >= least_words).distinct())

@@ -181,6 +181,17 @@ def test_repeated_passage_survives_insertions(spark):
     assert all(text[r.doc_id].encode()[r.first_byte:r.end_byte].decode() in shared for r in found)
 
 
+def test_passages_just_long_enough_are_found_to_their_ends(spark):
+    """Each of 150 passages of 51 words stands in two documents."""
+    texts = [f"{sentence(1000 + i, 30)} to{i} {sentence(5000 + i // 2, 51)} from{i} {sentence(3000 + i, 45)}" for i in range(300)]
+    texts += [f"{sentence(8000 + i, 30)} to{i} {sentence(9000, 49)} from{i} {sentence(8100 + i, 45)}" for i in range(2)]
+    found = {r.doc_id: r for r in chunks.repeated_passages(docs(spark, list(enumerate(texts)))).collect()}
+    assert sorted(found) == list(range(300))
+    for i, r in found.items():
+        assert texts[i].encode()[r.first_byte:r.end_byte].decode() == sentence(5000 + i // 2, 51)
+        assert (r.words, r.first_doc_id) == (51, i - i % 2)
+
+
 def test_packing_is_exact(spark):
     rows = [(i, ("The CAT's “überraschung”, Ένας ΟΔΟΣ 12km!! " + sentence(i, 40 * i)) if i else None) for i in range(60)]
     tokenizer = packing.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
