@@ -5,8 +5,9 @@ typed placeholders, other words lose case and punctuation. Windows of template
 words are hashed and joined with those of the benchmark. A filter of fixed size
 keeps windows no benchmark item can have out of the shuffle; it lets some
 others through but loses none, whatever the benchmark's size. A document holds
-an item when enough windows match at one alignment and the slots agree: each
-value of the item stands for one value of the document throughout.
+an item when enough windows match in one region and the slots agree: each value
+of the item stands for one value of the document throughout. Added, missing or
+split words shift the alignment, so a region spans neighbouring alignments.
 
 Rules for odd input: NULL and empty texts match nothing, nor do items of fewer
 than `window` words; rows without an id are left out, as nothing could name
@@ -22,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecall.llm.tables import saved
@@ -30,7 +31,8 @@ from carecall.llm.tables import saved
 WINDOW = 8
 FILTER_SIZE = 1 << 23
 MAX_WORDS_KEPT = 500_000  # per task; the table of words starts anew beyond
-WINDOWS = "id long, place int, hash long, slots array<string>, windows int"
+MOST_SHIFT = 4  # words that one edit adds or takes away within a region
+WINDOWS = "id long, place int, hash long, slots array<string>, values array<string>, windows int"
 UNITS = set("""mm cm m km g kg mg t l ml s h min hz kb mb gb c f k inch inches foot feet mile miles yard yards pound
 pounds ounce ounces gram grams meter meters metre metres litre litres liter liters second seconds minute minutes hour
 hours day days week weeks month months year years dollar dollars euro euros cent cents degree degrees percent""".split())
@@ -97,6 +99,20 @@ def template_windows(text: str, templates: Templates, window: int) -> tuple[list
     return words, kind, places, rolled[places]
 
 
+def whole_values(words: list[str], kind: np.ndarray, start: int, end: int) -> list[str]:
+    """For each slot from `start` to `end`, all neighbouring words of its kind, as in 'Maria Lopez' or '1 200'."""
+    found = []
+    for i in range(start, end):
+        if kind[i] != PLAIN:
+            a, b = i, i + 1
+            while a and i - a < MOST_SHIFT and kind[a - 1] == kind[i]:
+                a -= 1
+            while b < len(words) and b - i <= MOST_SHIFT and kind[b] == kind[i]:
+                b += 1
+            found.append(" ".join(w.strip(EDGE).lower() for w in words[a:b]))
+    return found
+
+
 def windows_of(texts: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
     """The template windows of `texts` (id, text), as WINDOWS; `wanted` marks hashes by their last bits."""
 
@@ -112,14 +128,14 @@ def windows_of(texts: DataFrame, window: int, wanted: np.ndarray | None = None)
                     places, hashes = places[chosen], hashes[chosen]
                 for place, hashed in zip(places.tolist(), hashes.view(np.int64).tolist()):
                     slots = [words[i].strip(EDGE).lower() for i in range(place, place + window) if kind[i] != PLAIN]
-                    rows.append((key, place, hashed, slots, total))
+                    rows.append((key, place, hashed, slots, whole_values(words, kind, place, place + window), total))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in WINDOWS.split(", ")])
 
     return texts.where("id is not null and text <> ''").mapInPandas(found, WINDOWS)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.5) -> DataFrame:
-    """(doc_id, item_id, place, windows, share) for each item a document holds, at its best alignment.
+    """(doc_id, item_id, place, windows, share) for each item a document holds, in its best region.
 
     `documents` has doc_id and text, `benchmark` item_id and text. `share` is
     the part of the item's windows that match with agreeing slots, `place` the
@@ -133,13 +149,26 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     pairs = windows_of(texts, window, wanted).alias("d").join(items.alias("b"), "hash").select(
         F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), (F.col("d.place") - F.col("b.place")).alias("place"),
         F.col("b.place").alias("window"), F.col("b.windows").alias("of"),
-        F.arrays_zip(F.col("b.slots").alias("item"), F.col("d.slots").alias("document")).alias("slots"))
-    slots = F.array_distinct(F.flatten(F.collect_set("slots")))
-    aligned = pairs.groupBy("doc_id", "item_id", "place").agg(
-        F.count_distinct("window").alias("windows"), F.max("of").alias("of"), slots.alias("slots"))
-    agreeing = F.size("slots") == F.size(F.array_distinct(F.col("slots.item")))
+        *[F.arrays_zip(F.col(f"b.{c}").alias("item"), F.col(f"d.{c}").alias("document")).alias(c) for c in ("slots", "values")])
+
+    def united(column: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(column))).alias(column)
+
+    aligned = saved(pairs.groupBy("doc_id", "item_id", "place").agg(
+        F.collect_set("window").alias("found"), F.max("of").alias("of"), united("slots"), united("values")), "alignments")
+    order = Window.partitionBy("doc_id", "item_id").orderBy("place")
+    apart = F.when(F.col("place") - F.lag("place").over(order) <= MOST_SHIFT, 0).otherwise(1)
+    regions = (aligned.withColumn("apart", apart).withColumn("region", F.sum("apart").over(order)).groupBy("doc_id", "item_id", "region")
+               .agg(F.min_by("place", F.array_min("found")).alias("place"), united("found"), F.max("of").alias("of"),
+                    united("slots"), united("values")).drop("region"))
+
+    def agree(column: str) -> Column:
+        return F.size(column) == F.size(F.array_distinct(F.col(f"{column}.item")))
+
+    # An alignment also counts alone, as a chance match beside it may disagree.
+    agreeing = aligned.unionByName(regions).where(agree("slots") | agree("values")).withColumn("windows", F.size("found").cast("long"))
     best = F.max(F.struct("windows", (-F.col("place")).alias("before"), "of"))
-    return (aligned.where(agreeing).groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return (agreeing.groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", (-F.col("best.before")).alias("place"), "best.windows",
                     (F.col("best.windows") / F.col("best.of")).alias("share"))
             .where(F.col("share") >= least_share))

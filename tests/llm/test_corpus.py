@@ -218,6 +218,16 @@ def test_changed_numbers_and_names_are_found_only_if_consistent(spark):
     assert {r.doc_id for r in decontamination.contaminated(docs(spark, rows), items, least_share=0.9).collect()} == {1}
 
 
+def test_items_with_added_or_split_words_are_found(spark):
+    words = sentence(70, 38).split()
+    ask = f"{sentence(72, 13)} {{0}} {sentence(73, 13)} {{0}} {sentence(74, 13)}"  # a longer name takes six windows each time
+    items = spark.createDataFrame([(1, " ".join(words)), (2, ask.format("Maria"))], "item_id long, text string")
+    rows = [(1, " ".join([*words[:19], "really", *words[19:]])), (2, " ".join(words[:19])), (3, ask.format("Maria Lopez")), (4, sentence(71))]
+    found = decontamination.contaminated(docs(spark, rows), items).collect()
+    assert {(r.doc_id, r.item_id, r.windows) for r in found if r.doc_id != 3} == {(1, 1, 24)}
+    assert {r.item_id for r in found if r.doc_id == 3} == {2}
+
+
 def test_pipeline_keeps_one_copy_and_clean_documents(spark, data_dir):
     root = str(data_dir / "sf0.001")
     before = spark.read.parquet(f"{root}/documents.parquet").withColumn("extra", F.lit(1))
