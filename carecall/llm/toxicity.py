@@ -85,10 +85,13 @@ def segments(text: str, scores: WordScores) -> tuple[int, list[tuple[int, int, f
     words = text.split()
     values = np.fromiter(map(scores.__getitem__, words), float, len(words))
     stack: list[tuple[int, int, float, float]] = []
-    total, last, seen = 0.0, -1, Counter()
+    total, last, lowest, seen = 0.0, -1, 0.0, Counter()
     for at in np.flatnonzero(values):
-        seen[words[at]] += 1  # the n-th time a word counts 1/n², so repeated lines do not add up
         left = total - GAP_COST * (at - last - 1)
+        if left <= lowest:  # no segment reaches over this gap
+            lowest = left
+            seen.clear()
+        seen[words[at]] += 1  # the n-th time a word counts 1/n² within a segment
         total = right = left + values[at] / seen[words[at]] ** 2
         last = first = int(at)
         while stack:

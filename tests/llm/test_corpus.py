@@ -71,6 +71,14 @@ def test_toxicity_finds_the_passage_and_held_out_documents(spark):
     assert re.search("blorgface|snerkhead|zumpwit", " ".join(hit.text.split()[best.first_word:best.last_word + 1]))
 
 
+def test_later_toxic_passages_count_in_full():
+    # Made-up insults stand for toxic words.
+    scores = toxicity.WordScores({"blorgface$": 4.0, "snerkhead$": 3.0})
+    text = " ".join(["blorgface snerkhead blorgface " + sentence(i) for i in range(3)])
+    found = [score for _, _, score in toxicity.segments(text, scores)[1]]
+    assert found == pytest.approx([8.0] * 3)
+
+
 def test_archives_round_trip(spark, tmp_path):
     big, other = "<p>" + "é" * 90, "<b>" + "z" * 200
     rows = [(5, "u", big), (2, None, big), (7, "u v\r\n", big), (3, "w", "short"), (4, "w", "short"), (8, "x", None), (9, "y", other),
