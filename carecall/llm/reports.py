@@ -9,13 +9,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecall.llm import archives, chunks, decontamination, packing, secret_scan, sharding, simhash, sketch, surrogates, toxicity
-from carecall.llm.tables import read_table
+from carecall.llm import archives, chunks, decontamination, frames, notices, packing, ranked_search, secret_scan, sharding, simhash, sketch, surrogates, toxicity
+from carecall.llm.tables import read_table, saved
 
 TOXIC_FROM = 0.7
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 SHARD_BYTES = 128 << 20
 SEQUENCE_TOKENS = 2048
+BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+ITEM_DOCUMENTS = 50
+FIM_SEED, FIM_PERCENT, SUFFIX_FIRST_PERCENT = 7, 100, 50
 
 
 def pseudonym_key() -> str:
@@ -110,3 +113,38 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that documents hold, also with other numbers and names."""
     return decontamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices of every document; `base` ones are exact copies of three short phrases."""
+    found = read_table(spark, root, "documents").select("doc_id", notices.notices(F.col("text")).alias("f")).select(
+        "doc_id", "f.words", "f.notices", F.filter("f.notices", lambda n: n["wording"].isin(*BASE_NOTICES) & (n["edits"] == 0)).alias("base"))
+
+    def labels(column: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{column}.label"))), ",")
+
+    likeness = F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["wording"]))
+    return found.select("doc_id", F.col("words").alias("n_words"), F.size("base").cast("long").alias("n_base"),
+                        F.array_min("base.first_word").alias("first_word"), F.array_max("base.first_word").alias("last_word"),
+                        labels("base").alias("base_labels"), labels("notices").alias("labels"),
+                        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"), "notices")
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The documents whose words fit each benchmark item best."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), ITEM_DOCUMENTS)
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its middle lines moved to the end; a hash of its id chooses the cuts and the order of parts."""
+    stored = saved(read_table(spark, root, "documents").select("doc_id", frames.store(F.col("text")).alias("frames")), "frames")
+    hashed = F.sha2(F.concat(F.lit(f"{FIM_SEED}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+
+    def drawn(nth: int, below: Column | int) -> Column:
+        return F.conv(F.substring(hashed, 8 * nth + 1, 8), 16, 10).cast("long") % below
+
+    places = frames.unit_count(F.col("frames")) + 1
+    form = (F.when(drawn(2, 100) >= FIM_PERCENT, frames.PLAIN).when(drawn(3, 100) < SUFFIX_FIRST_PERCENT, frames.SUFFIX_FIRST)
+            .otherwise(frames.PREFIX_FIRST))
+    made = stored.select("doc_id", frames.fill_in_middle(F.col("frames"), drawn(0, places), drawn(1, places), form).alias("f"))
+    return made.select("doc_id", F.col("f.units").alias("n"), "f.form", "f.prefix_chars", "f.middle_chars", "f.output_sha256", "f.restored_sha256")
