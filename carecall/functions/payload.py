@@ -39,7 +39,7 @@ _BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-
 _MARK = "\ue0f1"  # a private-use character that tells numbers quoted here from strings
 
 
-def _bind(value: Column, body) -> Column:
+def bind_once(value: Column, body) -> Column:
     """`body(value)` with `value` computed once.
 
     Binding an intermediate to a lambda variable keeps it a single node in the
@@ -59,7 +59,7 @@ def _last_copy_wins(m: Column) -> Column:
             lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), e["key"]),
         )
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(F.map_from_entries(kept))
-    return _bind(m, dedup)
+    return bind_once(m, dedup)
 
 
 def quoted_numbers(text: Column, mark: str = "") -> Column:
@@ -83,7 +83,7 @@ def merged_text(text: Column, patch: Column) -> Column:
         written = F.transform(F.map_entries(F.map_concat(kept, patch)), lambda e: F.concat(
             F.regexp_replace(F.to_json(F.array(e["key"])), r"^\[|\]$", ""), F.lit(":"), e["value"]))
         return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
-    return _bind(F.coalesce(members_text(text), F.create_map().cast(_LOOSE_TYPE)), joined)
+    return bind_once(F.coalesce(members_text(text), F.create_map().cast(_LOOSE_TYPE)), joined)
 
 
 def members_text(text: Column) -> Column:
@@ -102,13 +102,13 @@ def _typed(text: Column) -> Column:
         # An object whose members are not all objects: type each member on its own.
         loose = F.transform_values(F.from_json(text, _LOOSE_TYPE), lambda _k, v: F.from_json(v, ELEMENT_TYPE))
         return F.when(strict.isNotNull(), strict).when(text.isNotNull(), loose)
-    return _bind(F.from_json(text, PAYLOAD_TYPE), choose)
+    return bind_once(F.from_json(text, PAYLOAD_TYPE), choose)
 
 
 def parse_payload(text: Column | str) -> Column:
     """JSON payload text to the typed payload map (NULL when not a JSON object)."""
     text = F.col(text) if isinstance(text, str) else text
-    return _bind(text, lambda t: F.when(is_json_object(t), _last_copy_wins(_typed(quoted_numbers(t)))))
+    return bind_once(text, lambda t: F.when(is_json_object(t), _last_copy_wins(_typed(quoted_numbers(t)))))
 
 
 def with_parsed_payload(df: DataFrame, text_column: str, name: str) -> DataFrame:
@@ -143,3 +143,13 @@ def merge_payloads(left: Column, right: Column) -> Column:
 def sorted_keys(payload: Column) -> Column:
     """The payload's element uids in ascending order."""
     return F.array_sort(F.map_keys(payload))
+
+
+def element_entry(text: Column, uid: str) -> Column:
+    """Whether a payload text has an element (`held`), and its text value; NULL for NULL text.
+
+    Texts that don't name the element are not parsed; a backslash may hide the name.
+    """
+    found = bind_once(parse_payload(text), lambda p: F.struct(has_element(p, uid).alias("held"), data_value(p, uid).alias("value")))
+    absent = F.struct(F.lit(False).alias("held"), F.lit(None).cast("string").alias("value"))
+    return F.when(text.contains(uid) | text.contains("\\u"), found).when(text.isNotNull(), absent)

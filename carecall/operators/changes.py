@@ -15,13 +15,13 @@ from carecall.sources.tables import EVENT_NAMES
 CHANGE_COLUMNS = ["seq", "op", "old_status", *EVENT_NAMES]
 
 
-def clean_change_feed(changes: DataFrame) -> DataFrame:
+def clean_change_feed(changes: DataFrame, columns: list[str] = CHANGE_COLUMNS) -> DataFrame:
     """One row per committed change: the change, its first delivery time and the number of copies.
 
     Copies describe one change, so a field one copy lost (NULL) is taken from
     the earliest other copy that has it.
     """
-    fields = [c for c in CHANGE_COLUMNS if c != "seq"]
+    fields = [c for c in columns if c != "seq"]
     first_known = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("captured_at"))).alias(c) for c in fields]
     return (changes.groupBy("seq")
             .agg(*first_known, F.min("captured_at").alias("first_captured_at"), F.count(F.lit(1)).alias("copies"))

@@ -128,12 +128,6 @@ def on_working_list(events: DataFrame, enrollments: DataFrame, values: DataFrame
             .join(listed, "patient_id", "left_semi"))
 
 
-def without_working_list(candidates: DataFrame, values: DataFrame, working_list_attribute: int | None) -> DataFrame:
-    """Anti-join: candidates whose patient has no working-list row with a non-NULL value."""
-    valued = attribute_rows(values, working_list_attribute).where(F.col("value").isNotNull()).select("patient_id")
-    return candidates.join(valued, "patient_id", "left_anti")
-
-
 def patients_by_uid(patients: DataFrame, uids: DataFrame) -> DataFrame:
     """Patients whose uid is in `uids` (one string column `uid`), compared exactly."""
     return patients.join(uids.select("uid").distinct(), "uid", "left_semi")

@@ -127,12 +127,13 @@ def enrich_visits(events: DataFrame, ids: ProgramIds, cfg: ProgramConfig = DEFAU
             .drop("call_at", "call_created_at", "call_updated_at", "call_payload", "old_payload"))
 
 
-def enrichment_report(enriched: DataFrame, with_stage: bool = False) -> DataFrame:
-    """One row per changed event: status, the merged call, its date and the sorted payload keys."""
-    cols = [F.col("event_id"), *( [F.col("stage_id")] if with_stage else []), F.col("status"),
-            F.col("call_id"), F.col("first_call_date"),
-            F.coalesce(sorted_keys(F.col("payload")), F.array().cast("array<string>")).alias("data_keys")]
-    return enriched.where("changed").select(*cols)
+def enrichment_changes(enriched: DataFrame, cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per changed event: status, the merged call, its date, the sorted payload keys, and the
+    `stamp` as JSON text (NULL where the payload stays)."""
+    stamp = F.when(F.col("payload_changed"), F.to_json(payload_element("payload", cfg.first_call_element)))
+    keys = F.coalesce(sorted_keys(F.col("payload")), F.array().cast("array<string>"))
+    return enriched.where("changed").select("event_id", "stage_id", "status", "call_id", "first_call_date",
+                                            keys.alias("data_keys"), stamp.alias("stamp"))
 
 
 def backfill_decisions(events: DataFrame, ids: ProgramIds, cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -157,21 +158,23 @@ def backfill_overwrites(events: DataFrame, ids: ProgramIds, cfg: ProgramConfig =
     return written.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
-def events_with_text_payload(enriched: DataFrame, original: DataFrame,
-                             cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The next events table: changed visits get the call's members and the stamp in their JSON text.
+def with_call_data(changes: DataFrame, events: DataFrame) -> DataFrame:
+    """`changes` with `call_data`, the payload text of the merged call."""
+    return changes.join(events.select(F.col("event_id").alias("call_id"), F.col("data").alias("call_data")), "call_id", "left")
 
-    Members of both payloads stay as they were written; the rest of the table stays byte for byte.
+
+def events_with_calls(events: DataFrame, changes: DataFrame, cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The next events table: changed events get their new status, the call's members and the stamp.
+
+    `changes` has event_id, status, stamp (JSON text, NULL where the payload
+    stays) and call_data. Members of both payloads stay as they were written,
+    and so does the rest of the table.
     """
-    calls = original.select(F.col("event_id").alias("call_id"), members_text(F.col("data")).alias("_call"))
-    stamp = F.create_map(F.lit(cfg.first_call_element), F.to_json(payload_element("payload", cfg.first_call_element)))
-    changes = (enriched.where("changed")
-               .select("event_id", "call_id", F.lit(True).alias("_hit"), F.col("status").alias("_status"),
-                       F.when(F.col("payload_changed"), stamp).alias("_stamp"))
-               .join(calls, "call_id", "left").drop("call_id"))
-    patch = F.map_concat(F.map_filter("_call", lambda k, _v: k != cfg.first_call_element), "_stamp")
-    return (original.join(changes, "event_id", "left")
+    members = F.map_filter(members_text(F.col("call_data")), lambda k, _v: k != cfg.first_call_element)
+    patch = F.when(F.col("stamp").isNotNull(), F.map_concat(members, F.create_map(F.lit(cfg.first_call_element), F.col("stamp"))))
+    new = changes.select("event_id", F.lit(True).alias("_hit"), F.col("status").alias("_status"), patch.alias("_patch"))
+    return (events.join(new, "event_id", "left")
             .withColumn("status", F.when(F.col("_hit").isNotNull(), F.col("_status")).otherwise(F.col("status")))
-            .withColumn("data", F.when(F.col("_stamp").isNotNull(), merged_text(F.col("data"), patch))
+            .withColumn("data", F.when(F.col("_patch").isNotNull(), merged_text(F.col("data"), F.col("_patch")))
                         .otherwise(F.col("data")))
-            .select(*original.columns))
+            .select(*events.columns))

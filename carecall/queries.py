@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG
-from carecall.functions.payload import data_value, has_element
+from carecall.functions.payload import data_value, has_element, is_json_object
 from carecall.functions.time import month_start, strict_stamp_day
 from carecall.operators import changes as feed
 from carecall.operators import cohorts
@@ -27,6 +27,7 @@ from carecall.plans import attribution, first_call, patient_status, reporting, w
 from carecall.plans.context import program_ids
 from carecall.sources import documents as docs
 from carecall.session import shared_folder
+from carecall.sources.runs import Run
 from carecall.sources.tables import EVENT_NAMES, SCHEMAS, TrackerTables, read_tracker_tables, with_payload
 from carecall.streaming import feed_jobs, replay
 from carecall.streaming.state import stream_path
@@ -44,15 +45,9 @@ def _tables(spark: SparkSession, root: str) -> TrackerTables:
 
 
 def save_version(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
-    """Write the next version of a table under the shared folder and read it back.
-
-    Each run writes a new folder (`tables/<job>-<run id>/<table>`); reading the
-    written table back also cuts the plan's lineage, so a later step never
-    recomputes an earlier one after a lost executor.
-    """
-    path = f"{shared_folder(spark)}/tables/{job}-{uuid.uuid4().hex}/{table}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Write and record the one table that a run of a job changes, and read it back."""
+    with Run(spark, job) as run:
+        return run.save(df, table)
 
 
 def _typed(tables: TrackerTables) -> DataFrame:
@@ -63,8 +58,7 @@ def _typed(tables: TrackerTables) -> DataFrame:
 
 def load_tracker_events(spark: SparkSession, root: str) -> DataFrame:
     """Events with the payload typed as a map; events whose payload is not a JSON object are left out."""
-    # A cheap streaming key scan decides JSON-object-ness; the full parse then runs once per kept row.
-    objects = _tables(spark, root).events.where(F.json_object_keys("data").isNotNull())
+    objects = _tables(spark, root).events.where(is_json_object(F.col("data")))
     typed = with_payload(objects).select(*[c for c in EVENT_NAMES if c != "data"], F.col("payload").alias("data"),
                                          F.size("payload").alias("n_elements"))
     save_version(spark, invalid_payload_events(spark, root), "load_tracker_events", "quarantine")
@@ -73,7 +67,7 @@ def load_tracker_events(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_payload_events(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of the event load: payload NULL (`null`) or not a JSON object (`malformed`)."""
-    bad = _tables(spark, root).events.where(F.json_object_keys("data").isNull())
+    bad = _tables(spark, root).events.where(~is_json_object(F.col("data")))
     return bad.select("event_id", "stage_id",
                         F.when(F.col("data").isNull(), F.lit("null")).otherwise(F.lit("malformed")).alias("reason"))
 
@@ -294,24 +288,23 @@ def first_call_decisions(spark: SparkSession, root: str) -> DataFrame:
     return first_call.first_call_decisions(_typed(t), program_ids(t))
 
 
+def _stamped(spark: SparkSession, root: str, job: str, with_details: bool = False) -> DataFrame:
+    """The winning calls, from which the next events table is written too."""
+    t = _tables(spark, root)
+    with Run(spark, job) as run:
+        winners = run.save(first_call.stamp_winners(_typed(t), program_ids(t)), "first_call_stamps")
+        run.save(first_call.events_with_stamps(t.events, winners, copy_call_details=with_details), "tracker_events")
+    return winners
+
+
 def stamp_first_call(spark: SparkSession, root: str) -> DataFrame:
     """The stamp each visit keeps; the next events table with the stamps merged is written."""
-    t = _tables(spark, root)
-    ids = program_ids(t)
-    typed = _typed(t)
-    save_version(spark, first_call.stamped_events(typed, ids).select(*EVENT_NAMES), "stamp_first_call",
-                 "tracker_events")
-    return first_call.stamp_first_call(typed, ids)
+    return first_call.stamp_report(_stamped(spark, root, "stamp_first_call"))
 
 
 def stamp_first_call_with_details(spark: SparkSession, root: str) -> DataFrame:
     """As `stamp_first_call`; the written events also receive the call's result and reason."""
-    t = _tables(spark, root)
-    ids = program_ids(t)
-    typed = _typed(t)
-    save_version(spark, first_call.stamped_events(typed, ids, copy_call_details=True).select(*EVENT_NAMES),
-                 "stamp_first_call_with_details", "tracker_events")
-    return first_call.stamp_first_call_with_details(typed, ids)
+    return first_call.stamp_report_with_details(_stamped(spark, root, "stamp_first_call_with_details", with_details=True))
 
 
 def stamp_order_sensitivity(spark: SparkSession, root: str) -> DataFrame:
@@ -322,26 +315,29 @@ def stamp_order_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment and backfill
 
+def _enriched(run: Run, t: TrackerTables, all_stages: bool) -> DataFrame:
+    """The events that enrichment changes, from which the next events table is written too."""
+    enriched = attribution.enrich_visits(_typed(t), program_ids(t), all_stages=all_stages)
+    changes = run.save(attribution.enrichment_changes(enriched), "changed_events")
+    run.save(attribution.events_with_calls(t.events, attribution.with_call_data(changes, t.events)), "tracker_events")
+    return changes
+
+
 def enrich_visits(spark: SparkSession, root: str) -> DataFrame:
     """Changed visits; the next events table (updated_at unchanged) is written."""
-    t = _tables(spark, root)
-    ids = program_ids(t)
-    enriched = attribution.enrich_visits(_typed(t), ids)
-    save_version(spark, attribution.events_with_text_payload(enriched, t.events), "enrich_visits", "tracker_events")
-    return attribution.enrichment_report(enriched.where(cohorts.id_is("stage_id", ids.visit_stage)))
+    with Run(spark, "enrich_visits") as run:
+        changes = _enriched(run, _tables(spark, root), all_stages=False)
+    return changes.select("event_id", "status", "call_id", "first_call_date", "data_keys")
 
 
 def backfill_call_data(spark: SparkSession, root: str) -> DataFrame:
     """Changed events of the history backfill; the next events and attribute tables are written."""
     t = _tables(spark, root)
-    ids = program_ids(t)
-    typed = _typed(t)
-    enriched = attribution.enrich_visits(typed, ids, all_stages=True)
-    save_version(spark, attribution.events_with_text_payload(enriched, t.events), "backfill_call_data",
-                 "tracker_events")
-    next_values, _ = patient_status.apply_patient_status(t, typed, ids)
-    save_version(spark, next_values, "backfill_call_data", "attribute_values")
-    return attribution.enrichment_report(enriched, with_stage=True)
+    with Run(spark, "backfill_call_data") as run:
+        changes = _enriched(run, t, all_stages=True)
+        next_values, _ = patient_status.apply_patient_status(t, _typed(t), program_ids(t))
+        run.save(next_values, "attribute_values")
+    return changes.select("event_id", "stage_id", "status", "call_id", "first_call_date", "data_keys")
 
 
 def backfill_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -588,9 +584,15 @@ def stream_ingest_documents(spark: SparkSession, root: str) -> DataFrame:
 def stream_first_call(spark: SparkSession, root: str) -> DataFrame:
     """First-call stamps written while the feed streams in."""
     t = _tables(spark, root)
-    out = replay.stream_first_call(spark, t, _change_stream(spark, root), program_ids(t),
-                                   _stream_folder(spark, "first_call"))
-    return out.select("visit_id", "call_id", "first_call_date")
+    stamps, _log = replay.stream_first_call(spark, t, _change_stream(spark, root), program_ids(t), _stream_folder(spark, "first_call"))
+    return stamps.select("visit_id", "call_id", "first_call_date")
+
+
+def stream_first_call_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """What the streamed first-call rule did with each call that the feed inserted."""
+    t = _tables(spark, root)
+    _stamps, log = replay.stream_first_call(spark, t, _change_stream(spark, root), program_ids(t), _stream_folder(spark, "first_call"))
+    return log.select("seq", "call_id", "visit_id", "outcome")
 
 
 def stream_visit_enrichment(spark: SparkSession, root: str) -> DataFrame:

@@ -72,12 +72,10 @@ def _active_enrollments(enrollments: DataFrame) -> DataFrame:
 
 
 def classify_documents(documents: DataFrame, stages: DataFrame, patients: DataFrame,
-                       enrollments: DataFrame, seen_bodies: DataFrame | None = None,
-                       detect_retries: bool = True) -> DataFrame:
+                       enrollments: DataFrame, detect_retries: bool = True) -> DataFrame:
     """Every document with its resolved ids, typed fields and `reason` (NULL when accepted).
 
-    `seen_bodies` (column `body`) lists bodies accepted earlier, for example in
-    earlier stream batches, so that their copies count as retries.
+    Without `detect_retries`, copies of an accepted document are accepted too.
     """
     docs = _parsed(documents)
     stage_ids = stages.select(F.col("uid").alias("_stage_uid"), "stage_id")
@@ -105,9 +103,6 @@ def classify_documents(documents: DataFrame, stages: DataFrame, patients: DataFr
              .agg(F.min(F.struct("received_at", "document_id")).alias("_first")))
     checked = checked.join(first, "body", "left")
     is_retry = F.col("_first").isNotNull() & (F.struct("received_at", "document_id") != F.col("_first"))
-    if seen_bodies is not None:
-        checked = checked.join(seen_bodies.select("body", F.lit(True).alias("_seen")).distinct(), "body", "left")
-        is_retry = is_retry | F.col("_seen").isNotNull()
     return checked.withColumn("reason", F.when(F.col("reason").isNull() & is_retry, F.lit("retry"))
                               .otherwise(F.col("reason")))
 
@@ -160,5 +155,5 @@ def export_event_documents(events: DataFrame, stages: DataFrame, enrollments: Da
 
 
 def write_event_documents(documents: DataFrame, path: str) -> None:
-    """Write one JSON document per event into a folder of JSON-lines files."""
-    documents.write.mode("overwrite").json(path)
+    """Write one JSON document per event into a new folder of JSON-lines files."""
+    documents.write.mode("errorifexists").json(path)

@@ -25,18 +25,11 @@ from carecall.plans import working_list
 from carecall.plans.context import ProgramIds
 from carecall.sources import documents as docs
 from carecall.sources.tables import SCHEMAS, TrackerTables, id_is
-from carecall.streaming.state import VersionedTable, run_to_end
+from carecall.streaming.state import VersionedTable, latest_rows, run_to_end
 
 _NTZ = T.TimestampNTZType()
 
 
-def _latest_delta_rows(deltas: DataFrame, key: str) -> DataFrame:
-    """Per key, the row of the newest delta (each delta holds a key's whole current aggregate)."""
-    cols = [c for c in deltas.columns if c not in (key, "version")]
-    return (deltas.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("version")).alias("_r"))
-            .select(key, *[F.col("_r")[c].alias(c) for c in cols]))
-
-
 def stream_apply_event_changes(spark: SparkSession, tables: TrackerTables, changes: DataFrame,
                                folder: str) -> DataFrame:
     """Merge the streamed feed into the events table; returns the final events table.
@@ -55,7 +48,7 @@ def stream_apply_event_changes(spark: SparkSession, tables: TrackerTables, chang
                           + [f for f in SCHEMAS["tracker_events"].fields if f.name != "event_id"])
     deltas = VersionedTable(spark, f"{folder}/images", schema)
     run_to_end(latest, lambda batch, batch_id: deltas.write(batch, batch_id), f"{folder}/checkpoint", "update")
-    return feed.apply_images(tables.events, _latest_delta_rows(deltas.read_all(), "event_id"))
+    return feed.apply_images(tables.events, latest_rows(deltas.read_all(), "event_id"))
 
 
 def stream_working_list(spark: SparkSession, tables: TrackerTables, changes: DataFrame, ids: ProgramIds,
@@ -117,7 +110,7 @@ def stream_patient_status(spark: SparkSession, tables: TrackerTables, changes: D
     run_to_end(state, lambda batch, batch_id: deltas.write(batch.select("patient_id", "_l.seq", "_l.value"), batch_id),
                f"{folder}/checkpoint", "update")
     _next, written = update_attributes(tables.attribute_values, ids.patient_status,
-                                       _latest_delta_rows(deltas.read_all(), "patient_id"))
+                                       latest_rows(deltas.read_all(), "patient_id"))
     return written.select("patient_id", "old_value", F.col("value").alias("new_value"))
 
 

@@ -59,3 +59,12 @@ def tables(spark, events, enrollments=None, patients=None, values=None, changes=
                          documents=df("event_documents", documents), enrollments=df("enrollments", enrollments),
                          patients=df("patients", patients), attribute_values=df("attribute_values", values),
                          stages=df("program_stages", stages), attributes=df("tracked_attributes", attrs))
+
+
+def write_tables(built: TrackerTables, root: str) -> str:
+    """Write tables under the names the readers expect; returns the folder."""
+    for name, df in {"tracker_events": built.events, "event_changes": built.changes, "event_documents": built.documents,
+                     "enrollments": built.enrollments, "patients": built.patients, "attribute_values": built.attribute_values,
+                     "program_stages": built.stages, "tracked_attributes": built.attributes}.items():
+        df.coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return root

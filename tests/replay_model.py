@@ -58,24 +58,29 @@ def merged_log(changes):
 
 
 def first_call_model(snapshot, changes, stage_ids):
+    """The stamps at the end, visit id to (call id, date), and one (seq, call id, visit id, outcome) per inserted call."""
     visit, call = stage_ids[VISIT_UID], stage_ids[CALL_UID]
     events = {r["event_id"]: dict(r, payload=parse(r["data"]), job=None) for r in snapshot}
+    log = []
     for ch in merged_log(changes):
         events[ch["event_id"]] = dict(ch, payload=parse(ch["data"]), job=None)
-        if not (ch["op"] == "INSERT" and ch["stage_id"] == call and ch["occurred_at"] is not None):
+        if not (ch["op"] == "INSERT" and ch["stage_id"] == call):
             continue
-        day = ch["occurred_at"].date()
+        day = ch["occurred_at"].date() if ch["occurred_at"] else dt.date.min
         cands = [e for e in events.values() if e["stage_id"] == visit and e["enrollment_id"] == ch["enrollment_id"]
                  and not e["deleted"] and e["status"] == "SCHEDULE" and e["due_at"] is not None
                  and e["due_at"].date() < day]
         if not cands:
+            log.append((ch["seq"], ch["event_id"], None, "skipped"))
             continue
         v = max(cands, key=lambda e: (e["due_at"], e["event_id"]))
         state, current = ("valid", v["job"][1].date()) if v["job"] else stamp_state(v["payload"])
         later = current is not None and (day.year, day.month) > (current.year, current.month)
+        outcome = "invalid" if state == "invalid" else "ignored"
         if state == "none" or (state == "valid" and (day < current or later)):
-            v["job"] = (ch["event_id"], ch["occurred_at"])
-    return {e["event_id"]: (e["job"][0], iso(e["job"][1])) for e in events.values() if e["job"]}
+            v["job"], outcome = (ch["event_id"], ch["occurred_at"]), "updated"
+        log.append((ch["seq"], ch["event_id"], v["event_id"], outcome))
+    return {e["event_id"]: (e["job"][0], iso(e["job"][1])) for e in events.values() if e["job"]}, log
 
 
 def enrichment_model(snapshot, changes, stage_ids):

@@ -48,19 +48,19 @@ def test_call_entries_win_and_stamp_is_added_and_rerun_changes_nothing(spark):
     t = tables(spark, events)
     ids = program_ids(t)
     enriched = attribution.enrich_visits(with_payload(t.events), ids)
-    report = {r.event_id: r for r in attribution.enrichment_report(enriched).collect()}
+    report = {r.event_id: r for r in attribution.enrichment_changes(enriched).collect()}
     assert set(report) == {2, 3}
     assert report[3].status == "SCHEDULE" and report[3].call_id is None
     assert report[2].data_keys == sorted([FIRST_CALL, RESULT, "Sy2bNk5WqPe"])
-    nxt = attribution.events_with_text_payload(enriched, t.events)
+    nxt = attribution.events_with_calls(t.events, attribution.with_call_data(attribution.enrichment_changes(enriched), t.events))
     data = {r.event_id: r for r in nxt.collect()}
     visit = json.loads(data[2].data)
     assert visit[RESULT]["value"] == "AGREE_TO_VISIT" and visit[FIRST_CALL]["value"] == "2024-04-11T10:30:00"
     assert data[4].status == "OVERDUE"  # only the backfill normalises other stages
     again = attribution.enrich_visits(with_payload(nxt), ids)
-    assert attribution.enrichment_report(again).count() == 0
+    assert attribution.enrichment_changes(again).count() == 0
     backfill = attribution.enrich_visits(with_payload(t.events), ids, all_stages=True)
-    assert {r.event_id for r in attribution.enrichment_report(backfill).collect()} == {2, 3, 4}
+    assert {r.event_id for r in attribution.enrichment_changes(backfill).collect()} == {2, 3, 4}
 
 
 def test_call_without_a_json_payload_leaves_the_visit(spark):
@@ -72,4 +72,4 @@ def test_call_without_a_json_payload_leaves_the_visit(spark):
     decisions = {r.visit_id: r.outcome for r in attribution.backfill_decisions(with_payload(t.events), ids).collect()}
     assert decisions == {1: "no_call", 2: "no_call"}
     enriched = attribution.enrich_visits(with_payload(t.events), ids)
-    assert attribution.enrichment_report(enriched).count() == 0
+    assert attribution.enrichment_changes(enriched).count() == 0

@@ -5,7 +5,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from builders import VISIT, event, tables
+from builders import LAB, VISIT, event, tables, write_tables
+from carecall import queries as q
 from carecall.functions import (
     is_later_month,
     iso_text,
@@ -80,7 +81,7 @@ def test_time_text_and_rules(spark):
                                 (dt.datetime(2024, 4, 25), None)], "t timestamp_ntz, s string")
     got = df.select(iso_text("t").alias("iso"), stamp_day("s").alias("d"),
                     is_later_month(F.col("t").cast("date"), stamp_day("s")).alias("later"),
-                    should_restamp(F.lit(True), F.col("s"), F.col("t")).alias("re")).collect()
+                    should_restamp(F.lit(True), F.col("s"), stamp_day("s"), F.col("t")).alias("re")).collect()
     assert got[0].iso == "2024-04-11T08:00:00.25" and got[1].iso == "2024-05-02T00:00:00"
     assert [r.d for r in got] == [dt.date(2024, 4, 20)] * 3 + [None, None]
     assert [r.re for r in got] == [True, True, False, None, False]
@@ -94,3 +95,11 @@ def test_update_event_payloads_keeps_other_columns(spark):
         t.events, spark.createDataFrame([(1, '{"x": {"value": "1"}}')], "event_id long, data string")).collect()}
     assert patched[1].data == '{"x": {"value": "1"}}' and patched[1].updated_at == dt.datetime(2024, 4, 1)
     assert patched[2].data == "{}"
+
+
+def test_only_strict_json_objects_are_loaded(spark, tmp_path):
+    texts = ['{"a": {"value": "1"}}', '{"a": {"value": "1"}} junk', "{'a': {'value': '1'}}", '[1]', None, '{"a"', "{}"]
+    root = write_tables(tables(spark, [event(i, 1, LAB, "ACTIVE", data=text) for i, text in enumerate(texts)]), str(tmp_path))
+    assert {r.event_id for r in q.load_tracker_events(spark, root).collect()} == {0, 6}
+    assert {r.event_id: r.reason for r in q.invalid_payload_events(spark, root).collect()} == {
+        1: "malformed", 2: "malformed", 3: "malformed", 4: "null", 5: "malformed"}

@@ -1,5 +1,6 @@
 """Streams: same final tables for any split into batches, after a restart, and as a step-by-step replay."""
 
+import json
 import random
 import uuid
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carecall import queries as q
 from carecall.plans.context import program_ids
+from carecall.sources.runs import continued
 from carecall.sources.tables import SCHEMAS, read_tracker_tables
 from carecall.streaming import feed_jobs, replay
 from oracle import diff, spark_rows
@@ -68,25 +70,41 @@ def _stage_ids(t):
     return {r.uid: r.stage_id for r in t.stages.collect()}
 
 
-def test_first_call_stream_equals_step_replay(spark, feed_files, tmp_path):
+def test_first_call_stream_equals_step_replay_after_a_restart(spark, feed_files, tmp_path):
     root, folder = feed_files
-    t = read_tracker_tables(spark, root)
-    out = replay.stream_first_call(spark, t, split_stream(spark, folder, range(5)), program_ids(t), fresh(tmp_path))
-    got = {r.visit_id: (r.call_id, r.first_call_date) for r in out.collect()}
-    model = first_call_model([r.asDict() for r in t.events.collect()], [r.asDict() for r in t.changes.collect()],
-                             _stage_ids(t))
-    assert got == model
-
-
-def test_visit_enrichment_stream_equals_step_replay(spark, feed_files, tmp_path):
+    t, state = read_tracker_tables(spark, root), fresh(tmp_path)
+    replay.stream_first_call(spark, t, split_stream(spark, folder, [0, 1]), program_ids(t), state)
+    stamps, log = replay.stream_first_call(spark, t, split_stream(spark, folder, range(5)), program_ids(t), state)
+    expected, decisions = first_call_model([r.asDict() for r in t.events.collect()], [r.asDict() for r in t.changes.collect()],
+                                           _stage_ids(t))
+    assert {r.visit_id: (r.call_id, r.first_call_date) for r in stamps.collect()} == expected
+    assert sorted((r.seq, r.call_id, r.visit_id, r.outcome) for r in log.collect()) == decisions
+
+    # The saved events table has the whole feed and the stamps, and the next job finds it.
+    saved = {r.event_id: r for r in continued(spark, t, "stream_first_call").events.collect()}
+    applied = {r.event_id: r for r in q.apply_event_changes(spark, root).collect()}
+    assert saved.keys() == applied.keys()
+    assert {e: (r.data, r.status) for e, r in saved.items() if e not in expected} == {
+        e: (r.data, r.status) for e, r in applied.items() if e not in expected}
+    assert {e: json.loads(saved[e].data)["Fc6dLq2NzKe"]["value"] for e in expected} == {e: day for e, (_, day) in expected.items()}
+    versions = sorted((tmp_path / state).glob("*/v=*")) + sorted((tmp_path / state).glob("tables/*/v=*"))
+    replay.stream_first_call(spark, t, split_stream(spark, folder, range(5)), program_ids(t), state)  # nothing new
+    assert versions == sorted((tmp_path / state).glob("*/v=*")) + sorted((tmp_path / state).glob("tables/*/v=*"))
+
+
+def test_visit_enrichment_stream_equals_step_replay_after_a_restart(spark, feed_files, tmp_path):
     root, folder = feed_files
-    t = read_tracker_tables(spark, root)
-    out = replay.stream_visit_enrichment(spark, t, split_stream(spark, folder, range(5)), program_ids(t),
-                                         fresh(tmp_path))
+    t, state = read_tracker_tables(spark, root), fresh(tmp_path)
+    replay.stream_visit_enrichment(spark, t, split_stream(spark, folder, [3]), program_ids(t), state)
+    out = replay.stream_visit_enrichment(spark, t, split_stream(spark, folder, range(5)), program_ids(t), state)
     got = {r.visit_id: (r.call_id, r.first_call_date, tuple(r.data_keys)) for r in out.collect()}
     model = enrichment_model([r.asDict() for r in t.events.collect()], [r.asDict() for r in t.changes.collect()],
                              _stage_ids(t))
     assert got == model
+    saved = {r.event_id: r for r in continued(spark, t, "stream_visit_enrichment").events.collect()}
+    assert {v: tuple(sorted(json.loads(saved[v].data))) for v in model} == {v: keys for v, (_, _, keys) in model.items()}
+    changed = {r.event_id for r in t.changes.collect()}
+    assert not [r for e, r in saved.items() if e in changed and r.stage_id == _stage_ids(t)["Vb7nQe2RtLk"] and r.status == "OVERDUE"]
 
 
 def test_document_stream_equals_batch(spark, data_dir, tmp_path):
