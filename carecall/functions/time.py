@@ -56,3 +56,10 @@ def arrival_key(created_at: Column | str, event_id: Column | str) -> Column:
         created_at.alias("at"),
         _col(event_id).alias("id"),
     )
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 of a wall-clock time; unlike epoch seconds, never changed by a time zone."""
+    ts = _col(ts)
+    seconds = (F.unix_date(ts.cast("date")).cast("long") * 24 + F.hour(ts)) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")

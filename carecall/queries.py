@@ -17,20 +17,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecall.config import DEFAULT_CONFIG
+from carecall.config import DEFAULT_CONFIG, ProgramConfig
 from carecall.functions.payload import data_value, has_element, is_json_object
 from carecall.functions.time import month_start, strict_stamp_day
 from carecall.operators import changes as feed
 from carecall.operators import cohorts
 from carecall.operators.temporal import first_per_month, latest_by_key
-from carecall.plans import attribution, first_call, patient_status, reporting, working_list
+from carecall.plans import attribution, first_call, patient_status, posted, reporting, working_list
 from carecall.plans.context import program_ids
 from carecall.sources import documents as docs
 from carecall.session import shared_folder
 from carecall.sources.runs import Run
 from carecall.sources.tables import EVENT_NAMES, SCHEMAS, TrackerTables, read_tracker_tables, with_payload
 from carecall.streaming import feed_jobs, replay
-from carecall.streaming.state import stream_path
+from carecall.streaming.state import Steps, stream_path
 
 _log = logging.getLogger(__name__)
 
@@ -511,13 +511,28 @@ def ingest_event_documents(spark: SparkSession, root: str) -> DataFrame:
     t, classified = _classified(spark, root)
     accepted = save_version(spark, docs.ingest_event_documents(classified), "ingest_event_documents", "accepted")
     save_version(spark, docs.rejected_event_documents(classified), "ingest_event_documents", "quarantine")
-    appended = t.events.unionByName(accepted.select(
-        *[c for c in EVENT_NAMES if c != "data"],
-        F.to_json(F.transform_values("data_values", lambda _k, v: F.struct(v.alias("value")))).alias("data")))
-    save_version(spark, appended, "ingest_event_documents", "tracker_events")
+    save_version(spark, t.events.unionByName(docs.as_events(accepted)), "ingest_event_documents", "tracker_events")
     return accepted
 
 
+def process_posted_documents(spark: SparkSession, root: str, cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Take posted documents in and apply what each one causes, in the order they were received.
+
+    The next events and attribute tables and the quarantine are written and
+    recorded. `cfg` names the programme's stages, elements and attributes.
+    """
+    t = _tables(spark, root)
+    ids = program_ids(t, cfg)
+    with Run(spark, "process_posted_documents") as run, Steps(spark, run.folder) as keep:
+        classified = keep(docs.classify_documents(t.documents, t.stages, t.patients, t.enrollments))
+        accepted = run.save(docs.ingest_event_documents(classified), "accepted")
+        run.save(docs.rejected_event_documents(classified), "quarantine")
+        effects = run.save(posted.document_effects(t, accepted, ids, keep, cfg), "document_effects")
+        run.save(posted.events_after(t, accepted, effects, cfg), "tracker_events")
+        run.save(posted.attributes_after(t, effects, ids, cfg), "attribute_values")
+    return effects.select("document_id", "enrollment_id", "list_state", "patient_status", "outcome", "visit_id", "visit_document_id")
+
+
 def rejected_event_documents(spark: SparkSession, root: str) -> DataFrame:
     _t, classified = _classified(spark, root)
     return docs.rejected_event_documents(classified)

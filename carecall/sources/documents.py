@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecall.functions.payload import PAYLOAD_TYPE, is_json_object, quoted_numbers
-
+from carecall.sources.tables import EVENT_NAMES
 
 DOCUMENT_TYPE = T.StructType(
     [
@@ -132,6 +132,12 @@ def ingest_event_documents(classified: DataFrame) -> DataFrame:
         F.lit(False).alias("deleted"), data_values_map(F.col("doc")).alias("data_values"))
 
 
+def as_events(accepted: DataFrame) -> DataFrame:
+    """Accepted documents as rows of the events table, with their values as payload text."""
+    data = F.to_json(F.transform_values("data_values", lambda _k, v: F.struct(v.alias("value"))))
+    return accepted.select(*[c for c in EVENT_NAMES if c != "data"], data.alias("data"))
+
+
 def rejected_event_documents(classified: DataFrame) -> DataFrame:
     """The quarantine: every document that does not become an event, with its reason."""
     return classified.where(F.col("reason").isNotNull()).select("document_id", "reason")

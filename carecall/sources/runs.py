@@ -25,11 +25,11 @@ class Run:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.job, self.name = spark, job, f"{job}-{uuid.uuid4().hex}"
-        self.paths: dict[str, str] = {}
+        self.folder, self.paths = f"{shared_folder(spark)}/tables/{self.name}", {}
 
     def save(self, df: DataFrame, table: str) -> DataFrame:
         """Write a table and read it back, so that later steps start from files and not from its plan."""
-        path = f"{shared_folder(self.spark)}/tables/{self.name}/{table}"
+        path = f"{self.folder}/{table}"
         df.write.mode("errorifexists").parquet(path)
         self.paths[table] = path
         return self.spark.read.schema(df.schema).parquet(path)
