@@ -22,6 +22,8 @@ class ProgramConfig:
     first_call_element: str = "Fc6dLq2NzKe"
     call_result_element: str = "Cq7rTy4BsMw"
     removal_reason_element: str = "Rm3pXv9GjHa"
+    systolic_element: str = "Sy2bNk5WqPe"
+    diastolic_element: str = "Dy8cMf1ZtLo"
     # Patient-attribute uids: patient status and working-list state.
     patient_status_attribute_uid: str = "Ps3tUw7YbNa"
     working_list_attribute_uid: str = "Wl5gHc1MxVr"

@@ -135,3 +135,18 @@ def latest_by_key(rows: DataFrame, keys: list[str], order: Column, value_cols: l
     value = F.struct(*[F.col(c) for c in value_cols])
     return (rows.groupBy(*keys).agg(F.max_by(value, order).alias("_top"))
             .select(*keys, *[F.col("_top")[c].alias(c) for c in value_cols]))
+
+
+def value_before(rows: DataFrame, key: str, order: str, value: str, out: str, slice_bits: int = 10) -> DataFrame:
+    """`rows` with `out`: the `value` of the key's row before, by the whole number `order`; NULL for its first.
+
+    `value` is never NULL. The range of `order` is cut into up to 2^slice_bits
+    slices, and only rows of one slice are ordered together, so a key with very
+    many rows is spread out.
+    """
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    sliced = rows.withColumn("_slice", F.shiftright(F.col(order) - F.lit(low or 0), max(((high or 0) - (low or 0)).bit_length() - slice_bits, 0)))
+    last = sliced.groupBy(key, "_slice").agg(F.max_by(value, order).alias("_last"))
+    carried = last.select(key, "_slice", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")).alias("_carried"))
+    here = sliced.withColumn("_here", F.lag(value).over(Window.partitionBy(key, "_slice").orderBy(order)))
+    return here.join(carried, [key, "_slice"]).withColumn(out, F.coalesce("_here", "_carried")).drop("_slice", "_here", "_carried")

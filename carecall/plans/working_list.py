@@ -34,7 +34,7 @@ from carecall.sources.tables import TrackerTables, id_is
 
 def working_list_writes(changes: DataFrame, ids: ProgramIds, cfg: ProgramConfig = DEFAULT_CONFIG,
                         rules: tuple[str, ...] = ("overdue", "upcoming", "called")) -> DataFrame:
-    """The state each committed change writes (`seq`, `enrollment_id`, `value`); others are dropped."""
+    """The state each committed change writes (`seq`, `event_id`, `enrollment_id`, `value`); others are dropped."""
     became_overdue = ((F.col("op") == "UPDATE") & (F.col("status") == cfg.overdue_status)
                       & F.col("old_status").isNotNull() & (F.col("old_status") != cfg.overdue_status))
     upcoming = ((F.col("op") == "INSERT") & id_is("stage_id", ids.visit_stage)
@@ -47,7 +47,7 @@ def working_list_writes(changes: DataFrame, ids: ProgramIds, cfg: ProgramConfig
                                    ("called", called, cfg.called)]:
         if rule in rules:
             value = F.when(condition, F.lit(state)).otherwise(value)
-    return changes.select("seq", "enrollment_id", value.alias("value")).where(F.col("value").isNotNull())
+    return changes.select("seq", "event_id", "enrollment_id", value.alias("value")).where(F.col("value").isNotNull())
 
 
 def last_write_per_patient(writes: DataFrame, enrollments: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ from carecall.functions.time import month_start, strict_stamp_day
 from carecall.operators import changes as feed
 from carecall.operators import cohorts
 from carecall.operators.temporal import first_per_month, latest_by_key
-from carecall.plans import attribution, first_call, patient_status, posted, reporting, working_list
+from carecall.plans import attribution, first_call, follow_up, outcomes, patient_status, posted, reporting, working_list
 from carecall.plans.context import program_ids
 from carecall.sources import documents as docs
 from carecall.session import shared_folder
-from carecall.sources.runs import Run
+from carecall.sources.runs import Run, with_paths
 from carecall.sources.tables import EVENT_NAMES, SCHEMAS, TrackerTables, read_tracker_tables, with_payload
 from carecall.streaming import feed_jobs, replay
 from carecall.streaming.state import Steps, stream_path
@@ -37,6 +37,7 @@ _log = logging.getLogger(__name__)
 SNAPSHOT_AS_OF = dt.datetime(2024, 9, 30, 23, 0, 0)
 FEED_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 YEAR_END_AS_OF = dt.datetime(2024, 12, 31, 23, 0, 0)
+CALL_DAY = dt.date(2025, 1, 1)
 SCHEDULE_CUTOFF = dt.date(2024, 7, 1)
 
 
@@ -330,14 +331,49 @@ def enrich_visits(spark: SparkSession, root: str) -> DataFrame:
     return changes.select("event_id", "status", "call_id", "first_call_date", "data_keys")
 
 
+def _backfilled(t: TrackerTables, run: Run) -> DataFrame:
+    """Changed events of the backfill; the run has the next events and attribute tables."""
+    changes = _enriched(run, t, all_stages=True)
+    next_values, _ = patient_status.apply_patient_status(t, _typed(t), program_ids(t))
+    run.save(next_values, "attribute_values")
+    return changes.select("event_id", "stage_id", "status", "call_id", "first_call_date", "data_keys")
+
+
 def backfill_call_data(spark: SparkSession, root: str) -> DataFrame:
     """Changed events of the history backfill; the next events and attribute tables are written."""
-    t = _tables(spark, root)
     with Run(spark, "backfill_call_data") as run:
-        changes = _enriched(run, t, all_stages=True)
-        next_values, _ = patient_status.apply_patient_status(t, _typed(t), program_ids(t))
-        run.save(next_values, "attribute_values")
-    return changes.select("event_id", "stage_id", "status", "call_id", "first_call_date", "data_keys")
+        return _backfilled(_tables(spark, root), run)
+
+
+def refresh_call_data(spark: SparkSession, root: str, start: TrackerTables | None = None) -> DataFrame:
+    """Visits whose attributed call changed since the last backfill, after merging the feed and enriching again.
+
+    `start` has the tables of the last backfill or refresh (`sources.runs.continued`
+    finds them); without it, the backfill runs first. The next tables are recorded
+    for the next night.
+    """
+    if start is None:
+        start = _tables(spark, root)
+        with Run(spark, "backfill_call_data") as run:
+            _backfilled(start, run)
+        start = with_paths(spark, start, run.paths)
+    with Run(spark, "refresh_call_data") as run:
+        merged = run.save(feed.apply_event_changes(start.events, start.changes), "merged_events")
+        _backfilled(start.with_events(merged), run)
+        return run.save(outcomes.changed_attributions(start.events, merged, program_ids(start)), "changed_attributions")
+
+
+def monthly_treatment_outcomes(spark: SparkSession, root: str, first_month: dt.date = dt.date(2023, 3, 1),
+                               last_month: dt.date = dt.date(2024, 9, 1)) -> DataFrame:
+    """Patients under care per facility and month, by the blood pressure of their latest visit."""
+    t = _tables(spark, root)
+    return outcomes.treatment_outcomes(t, program_ids(t), first_month, last_month)
+
+
+def return_after_call(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
+    """How soon patients come back after a call, by the call's result."""
+    t = _tables(spark, root)
+    return outcomes.return_after_call(t, program_ids(t), as_of)
 
 
 def backfill_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -476,20 +512,40 @@ def seed_working_list(spark: SparkSession, root: str, as_of: dt.datetime = SNAPS
     return inserted
 
 
+def _maintained(spark: SparkSession, root: str) -> follow_up.Maintained:
+    t = _tables(spark, root)
+    with Run(spark, "maintain_working_list") as run:
+        return follow_up.maintain_working_list(t, program_ids(t), run.save, SNAPSHOT_AS_OF, FEED_AS_OF, YEAR_END_AS_OF)
+
+
 def maintain_working_list(spark: SparkSession, root: str) -> DataFrame:
     """Seed on the snapshot, replay the feed's rules, then sweep the updated events."""
+    t = _maintained(spark, root).tables
+    return working_list.working_list_rows(t.attribute_values, program_ids(t))
+
+
+def working_list_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every write to the working list over its full cycle, with the value before it."""
     t = _tables(spark, root)
-    ids = program_ids(t)
-    seeded, _ = working_list.seed_working_list(t, t.events, ids, SNAPSHOT_AS_OF)
-    seeded = save_version(spark, seeded, "maintain_working_list", "attribute_values_seeded")
-    changes = feed.clean_change_feed(t.changes)
-    ruled, _ = working_list.apply_working_list_rules(t.with_attribute_values(seeded), changes, ids, FEED_AS_OF)
-    ruled = save_version(spark, ruled, "maintain_working_list", "attribute_values_feed")
-    merged_events = save_version(spark, feed.apply_event_changes(t.events, t.changes), "maintain_working_list",
-                                 "tracker_events")
-    swept, _ = working_list.sweep_overdue(t.with_attribute_values(ruled), merged_events, ids, YEAR_END_AS_OF)
-    swept = save_version(spark, swept, "maintain_working_list", "attribute_values_swept")
-    return working_list.working_list_rows(swept, ids)
+    return follow_up.working_list_history(t, _maintained(spark, root), program_ids(t))
+
+
+def overdue_call_sheet(spark: SparkSession, root: str, call_day: dt.date = CALL_DAY) -> DataFrame:
+    """The patients that staff should call, from the tables the working-list job leaves; the sheet is written too."""
+    t = _maintained(spark, root).tables
+    return save_version(spark, follow_up.call_sheet(t, program_ids(t), call_day), "overdue_call_sheet", "call_sheet")
+
+
+def working_list_conflicts(spark: SparkSession, root: str, call_day: dt.date = CALL_DAY) -> DataFrame:
+    """Patients on the finished working list for no reason, and missed patients whom nobody is told to call."""
+    t = _maintained(spark, root).tables
+    return follow_up.list_conflicts(t, program_ids(t), call_day)
+
+
+def working_list_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Patients per facility and working-list state at the end of each day of the feed."""
+    t = _tables(spark, root)
+    return follow_up.working_list_by_day(t, program_ids(t))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -62,8 +62,11 @@ def recorded_paths(spark: SparkSession, job: str | None = None) -> dict[str, str
 
 def continued(spark: SparkSession, tables: TrackerTables, job: str | None = None) -> TrackerTables:
     """`tables` with the events and patient attributes that the last run wrote, as the next job's input."""
-    paths = recorded_paths(spark, job)
+    return with_paths(spark, tables, recorded_paths(spark, job))
 
+
+def with_paths(spark: SparkSession, tables: TrackerTables, paths: dict[str, str]) -> TrackerTables:
+    """`tables` with the events and patient attributes read from where a run wrote them."""
     def newest(table: str, before: DataFrame) -> DataFrame:
         return spark.read.schema(SCHEMAS[table]).parquet(paths[table]) if table in paths else before
 

@@ -34,6 +34,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, float):
+        return round(v, 9)
     return v
 
 
