@@ -116,20 +116,22 @@ def data_values_map(doc: Column) -> Column:
     return F.map_from_entries(F.transform(last, lambda e: F.struct(e["dataElement"], e["value"])))
 
 
-def ingest_event_documents(classified: DataFrame) -> DataFrame:
-    """Accepted documents as event rows.
+def event_fields(documents: DataFrame) -> DataFrame:
+    """Accepted documents with the fields that their events get besides those posted.
 
     A document's event has the negative of the document's id. The tracker itself
     only gives out positive ids, so neither its events nor those that its change
     feed brings later can take the same one, and a rerun gives the same ids.
     """
+    return documents.select(
+        "document_id", (-F.col("document_id")).alias("event_id"), "enrollment_id", "stage_id", "status", "due_at", "occurred_at",
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"), F.lit(False).alias("deleted"), "data_values")
+
+
+def ingest_event_documents(classified: DataFrame) -> DataFrame:
+    """Accepted documents as event rows."""
     accepted = classified.where(F.col("reason").isNull())
-    return accepted.select(
-        "document_id",
-        (-F.col("document_id")).alias("event_id"),
-        "enrollment_id", "stage_id", F.col("doc.status").alias("status"), "due_at", "occurred_at",
-        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
-        F.lit(False).alias("deleted"), data_values_map(F.col("doc")).alias("data_values"))
+    return event_fields(accepted.withColumn("status", F.col("doc.status")).withColumn("data_values", data_values_map(F.col("doc"))))
 
 
 def as_events(accepted: DataFrame) -> DataFrame:

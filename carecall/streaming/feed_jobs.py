@@ -25,7 +25,7 @@ from carecall.plans import working_list
 from carecall.plans.context import ProgramIds
 from carecall.sources import documents as docs
 from carecall.sources.tables import SCHEMAS, TrackerTables, id_is
-from carecall.streaming.state import VersionedTable, latest_rows, run_to_end
+from carecall.streaming.state import VersionedTable, latest_rows, run_to_end, save_current
 
 _NTZ = T.TimestampNTZType()
 
@@ -48,7 +48,9 @@ def stream_apply_event_changes(spark: SparkSession, tables: TrackerTables, chang
                           + [f for f in SCHEMAS["tracker_events"].fields if f.name != "event_id"])
     deltas = VersionedTable(spark, f"{folder}/images", schema)
     run_to_end(latest, lambda batch, batch_id: deltas.write(batch, batch_id), f"{folder}/checkpoint", "update")
-    return feed.apply_images(tables.events, latest_rows(deltas.read_all(), "event_id"))
+    events = save_current(spark, folder, "stream_apply_event_changes", deltas, {
+        "tracker_events": lambda: feed.apply_images(tables.events, latest_rows(deltas.read_all(), "event_id"))})
+    return events.get("tracker_events", tables.events)
 
 
 def stream_working_list(spark: SparkSession, tables: TrackerTables, changes: DataFrame, ids: ProgramIds,
@@ -85,7 +87,8 @@ def stream_working_list(spark: SparkSession, tables: TrackerTables, changes: Dat
         F.max_by(F.struct("first_seq", "insert_created_at"), F.col("version")).alias("_f"))
         .select("patient_id", "_l.*", "_f.*"))
     next_values, _ = upsert_attributes(tables.attribute_values, ids.working_list, final_writes, None, cfg.writer)
-    return working_list.working_list_rows(next_values, ids)
+    saved = save_current(spark, folder, "stream_working_list", deltas, {"attribute_values": lambda: next_values})
+    return working_list.working_list_rows(saved.get("attribute_values", tables.attribute_values), ids)
 
 
 def stream_patient_status(spark: SparkSession, tables: TrackerTables, changes: DataFrame, ids: ProgramIds,
@@ -109,8 +112,9 @@ def stream_patient_status(spark: SparkSession, tables: TrackerTables, changes: D
     deltas = VersionedTable(spark, f"{folder}/status", schema)
     run_to_end(state, lambda batch, batch_id: deltas.write(batch.select("patient_id", "_l.seq", "_l.value"), batch_id),
                f"{folder}/checkpoint", "update")
-    _next, written = update_attributes(tables.attribute_values, ids.patient_status,
-                                       latest_rows(deltas.read_all(), "patient_id"))
+    next_values, written = update_attributes(tables.attribute_values, ids.patient_status,
+                                             latest_rows(deltas.read_all(), "patient_id"))
+    save_current(spark, folder, "stream_patient_status", deltas, {"attribute_values": lambda: next_values})
     return written.select("patient_id", "old_value", F.col("value").alias("new_value"))
 
 
@@ -149,7 +153,10 @@ def stream_ingest_documents(spark: SparkSession, tables: TrackerTables, document
     first = all_candidates.groupBy("body").agg(F.min(F.struct("received_at", "document_id")).alias("_first"))
     ranked = all_candidates.join(first, "body").withColumn(
         "_retry", F.struct("received_at", "document_id") != F.col("_first"))
-    accepted = ranked.where(~F.col("_retry")).select(
-        "document_id", "enrollment_id", "stage_id", "status", "due_at", "occurred_at", "data_values")
+    accepted = ranked.where(~F.col("_retry"))
     retries = ranked.where("_retry").select("document_id", F.lit("retry").alias("reason"))
-    return accepted, rejected.read_all().drop("version").unionByName(retries)
+    quarantine = rejected.read_all().drop("version").unionByName(retries)
+    saved = save_current(spark, folder, "stream_ingest_documents", candidates, {
+        "tracker_events": lambda: tables.events.unionByName(docs.as_events(docs.event_fields(accepted))), "quarantine": lambda: quarantine})
+    return accepted.select("document_id", "enrollment_id", "stage_id", "status", "due_at", "occurred_at", "data_values"), saved.get(
+        "quarantine", quarantine)

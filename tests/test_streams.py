@@ -38,11 +38,13 @@ def fresh(tmp_path):
     return str(tmp_path / uuid.uuid4().hex)
 
 
-def test_apply_changes_stream_equals_batch(spark, feed_files, tmp_path):
+def test_apply_changes_stream_equals_batch_after_a_restart(spark, feed_files, tmp_path):
     root, folder = feed_files
-    t = read_tracker_tables(spark, root)
-    streamed = feed_jobs.stream_apply_event_changes(spark, t, split_stream(spark, folder, range(5)), fresh(tmp_path))
-    assert diff(spark_rows(streamed), spark_rows(q.apply_event_changes(spark, root))) == ""
+    t, state = read_tracker_tables(spark, root), fresh(tmp_path)
+    feed_jobs.stream_apply_event_changes(spark, t, split_stream(spark, folder, [0, 4]), state)
+    streamed = spark_rows(feed_jobs.stream_apply_event_changes(spark, t, split_stream(spark, folder, range(5)), state))
+    assert diff(streamed, spark_rows(q.apply_event_changes(spark, root))) == ""
+    assert diff(streamed, spark_rows(continued(spark, t, "stream_apply_event_changes").events)) == ""
 
 
 def test_working_list_stream_survives_a_restart(spark, feed_files, tmp_path):
@@ -54,16 +56,21 @@ def test_working_list_stream_survives_a_restart(spark, feed_files, tmp_path):
     final = feed_jobs.stream_working_list(spark, t, split_stream(spark, folder, range(5)), ids, state)
     cols = ["patient_id", "value", "created_at", "stored_by"]
     assert diff(spark_rows(final.select(*cols)), spark_rows(q.working_list_state(spark, root).select(*cols))) == ""
+    again = feed_jobs.stream_working_list(spark, t, split_stream(spark, folder, range(5)), ids, state)
+    assert diff(spark_rows(again), spark_rows(final)) == ""
 
 
-def test_patient_status_stream_equals_one_batch(spark, feed_files, tmp_path):
+def test_patient_status_stream_equals_one_batch_after_a_restart(spark, feed_files, tmp_path):
     root, folder = feed_files
-    t = read_tracker_tables(spark, root)
-    ids = program_ids(t)
-    split = feed_jobs.stream_patient_status(spark, t, split_stream(spark, folder, range(5)), ids, fresh(tmp_path),
-                                            ops=("INSERT", "UPDATE"))
+    t, state = read_tracker_tables(spark, root), fresh(tmp_path)
+    ids, ops = program_ids(t), ("INSERT", "UPDATE")
+    feed_jobs.stream_patient_status(spark, t, split_stream(spark, folder, [2]), ids, state, ops=ops)
+    split = feed_jobs.stream_patient_status(spark, t, split_stream(spark, folder, range(5)), ids, state, ops=ops)
+    saved = {r.patient_id: r.value for r in continued(spark, t, "stream_patient_status").attribute_values.where(
+        F.col("attribute_id") == ids.patient_status).collect()}
     whole = q.stream_patient_status_on_updates(spark, root)
     assert diff(spark_rows(split), spark_rows(whole)) == ""
+    assert all(saved[r.patient_id] == r.new_value for r in split.collect())
 
 
 def _stage_ids(t):
@@ -107,7 +114,7 @@ def test_visit_enrichment_stream_equals_step_replay_after_a_restart(spark, feed_
     assert not [r for e, r in saved.items() if e in changed and r.stage_id == _stage_ids(t)["Vb7nQe2RtLk"] and r.status == "OVERDUE"]
 
 
-def test_document_stream_equals_batch(spark, data_dir, tmp_path):
+def test_document_stream_equals_batch_after_a_restart(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.001")
     t = read_tracker_tables(spark, root)
     rows = sorted(t.documents.collect(), key=lambda r: (r.received_at, r.document_id))
@@ -116,8 +123,13 @@ def test_document_stream_equals_batch(spark, data_dir, tmp_path):
         spark.createDataFrame(rows[i::3], SCHEMAS["event_documents"]).coalesce(1).write.parquet(str(folder / f"p={i}"))
     source = spark.readStream.schema(SCHEMAS["event_documents"]).option("maxFilesPerTrigger", 1).parquet(
         str(folder) + "/p=[012]")
-    accepted, rejected = feed_jobs.stream_ingest_documents(spark, t, source, fresh(tmp_path))
+    state = fresh(tmp_path)
+    first = spark.readStream.schema(SCHEMAS["event_documents"]).parquet(str(folder) + "/p=[1]")
+    feed_jobs.stream_ingest_documents(spark, t, first, state)
+    accepted, rejected = feed_jobs.stream_ingest_documents(spark, t, source, state)
+    saved = continued(spark, t, "stream_ingest_documents").events.where("event_id < 0")
     cols = ["document_id", "enrollment_id", "stage_id", "status", "due_at", "occurred_at", "data_values"]
     assert diff(spark_rows(accepted), spark_rows(q.ingest_event_documents(spark, root).select(*cols))) == ""
     assert diff(spark_rows(rejected), spark_rows(q.rejected_event_documents(spark, root))) == ""
     assert accepted.where(F.col("document_id").isNull()).count() == 0
+    assert {-r.event_id for r in saved.collect()} == {r.document_id for r in accepted.collect()}
