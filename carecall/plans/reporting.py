@@ -14,7 +14,7 @@ from carecall.operators import cohorts
 from carecall.operators.temporal import earliest_point_from, latest_point_before_day
 from carecall.plans.attribution import visit_call_attribution
 from carecall.plans.context import ProgramIds
-from carecall.plans.first_call import match_overdue_visit
+from carecall.plans.first_call import call_rows
 from carecall.sources.tables import TrackerTables, id_is
 
 
@@ -22,32 +22,28 @@ def call_outcomes_by_facility(tables: TrackerTables, events: DataFrame, ids: Pro
                               cfg: ProgramConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per facility and calendar month of the call: the overdue-call funnel.
 
-    `calls` made (call-stage events with an occurred time), `reached_overdue`
-    (calls matched to an overdue scheduled visit), the results (`agreed`,
-    `reminded`, `removed`), and `returned` (attended visits whose attributed
-    call was made in that month). The facility is the patient's org unit.
-    Counts are partial aggregations by (enrollment, month) first, so a very
-    large enrollment or facility is combined before the join to patients.
+    `calls` made (with an occurred time), `reached_overdue` (calls made while
+    the patient had missed the latest visit due before that day), the results
+    (`agreed`, `reminded`, `removed`), and `returned`: patients whom a call of
+    that month brought back to a visit. The facility is the patient's org unit.
+    Counts are combined by (enrollment, month) before the join to patients.
     """
-    matched = match_overdue_visit(events, ids, cfg).where(F.col("call_at").isNotNull())
+    visits = events.where(id_is("stage_id", ids.visit_stage) & ~F.col("deleted") & F.col("due_at").isNotNull())
+    came = F.when(F.col("status").isin(*cfg.attended_statuses), F.col("occurred_at"))
+    calls = call_rows(events, ids).where(F.col("call_at").isNotNull())
+    met = latest_point_before_day(calls, visits, "enrollment_id", to_day("call_at"), to_day("due_at"),
+                                  F.struct("due_at", "event_id", came.alias("came_at")), "_visit")
+    missed = F.col("_visit").isNotNull() & F.coalesce(F.col("_visit.came_at") > F.col("call_at"), F.lit(True))
     result = data_value("call_payload", cfg.call_result_element)
-    per_enrollment = matched.groupBy("enrollment_id", month_start("call_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.count("visit_id").alias("reached_overdue"),
-        F.count(F.when(result == "AGREE_TO_VISIT", 1)).alias("agreed"),
-        F.count(F.when(result == "REMIND_TO_CALL", 1)).alias("reminded"),
-        F.count(F.when(result == cfg.removal_result, 1)).alias("removed"))
-    returned = (visit_call_attribution(events, ids, cfg)
-                .groupBy("enrollment_id", month_start("call_at").alias("month"))
-                .agg(F.count(F.lit(1)).alias("returned")))
-    counts = per_enrollment.join(returned, ["enrollment_id", "month"], "full").na.fill(
-        0, ["calls", "reached_overdue", "agreed", "reminded", "removed", "returned"])
-    facility = (tables.enrollments.select("enrollment_id", "patient_id")
-                .join(tables.patients.select("patient_id", "org_unit_uid"), "patient_id"))
-    return (counts.join(facility, "enrollment_id", "left")
-            .groupBy("org_unit_uid", "month")
-            .agg(*[F.sum(c).alias(c) for c in ["calls", "reached_overdue", "agreed", "reminded", "removed",
-                                                "returned"]]))
+    counts = met.groupBy("enrollment_id", month_start("call_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(missed).alias("reached_overdue"),
+        F.count_if(result == "AGREE_TO_VISIT").alias("agreed"), F.count_if(result == "REMIND_TO_CALL").alias("reminded"),
+        F.count_if(result == cfg.removal_result).alias("removed"))
+    back = visit_call_attribution(events, ids, cfg).select("enrollment_id", month_start("call_at").alias("month"), F.lit(True).alias("back")).distinct()
+    per_patient = (counts.join(back, ["enrollment_id", "month"], "left").join(tables.enrollments.select("enrollment_id", "patient_id"), "enrollment_id", "left")
+                   .groupBy("patient_id", "month").agg(*[F.sum(c).alias(c) for c in counts.columns[2:]], F.count_if("back").alias("_back")))
+    return (per_patient.join(tables.patients.select("patient_id", "org_unit_uid"), "patient_id", "left").groupBy("org_unit_uid", "month")
+            .agg(*[F.sum(c).alias(c) for c in counts.columns[2:]], F.count_if(F.col("_back") > 0).alias("returned")))
 
 
 def overdue_call_coverage(tables: TrackerTables, ids: ProgramIds, as_of: dt.date,

@@ -1,78 +1,16 @@
--- Monthly overdue-call funnel per facility.
-WITH obj AS (
-    SELECT event_id, CASE WHEN json_valid(data) THEN CASE WHEN json_type(data) = 'OBJECT' THEN data END END AS j
-    FROM tracker_events
-),
-all_entries AS (
-    SELECT o.event_id, e.key, e.value AS elem, e.id AS pos FROM obj o, json_each(o.j) e WHERE o.j IS NOT NULL
-),
-entries AS (
-    SELECT event_id, key, elem FROM all_entries
-    QUALIFY row_number() OVER (PARTITION BY event_id, key ORDER BY pos DESC) = 1
-),
-element AS (
-    SELECT event_id, key, json_extract_string(elem, '$.value') AS value FROM entries
-),
-visits AS (
-    SELECT e.* FROM tracker_events e JOIN program_stages s ON e.stage_id = s.stage_id WHERE s.uid = 'Vb7nQe2RtLk'
-),
-calls AS (
-    SELECT e.* FROM tracker_events e JOIN program_stages s ON e.stage_id = s.stage_id WHERE s.uid = 'Cr4mZp8WsYd'
-),
-attended AS (
-    SELECT event_id AS visit_id, enrollment_id, occurred_at AS visit_at FROM visits
-    WHERE status IN ('ACTIVE', 'COMPLETED') AND occurred_at IS NOT NULL
-),
-prev AS (
-    SELECT a.*, (SELECT max(v.occurred_at) FROM visits v
-                 WHERE v.enrollment_id = a.enrollment_id AND v.occurred_at < a.visit_at) AS previous_visit_at
-    FROM attended a
-),
-in_interval AS (
-    SELECT p.*, c.event_id AS call_id, c.occurred_at AS call_at, date_trunc('month', c.occurred_at) AS m
-    FROM prev p JOIN calls c ON c.enrollment_id = p.enrollment_id
-     AND c.occurred_at >= p.previous_visit_at AND c.occurred_at < p.visit_at
-),
-month_firsts AS (
-    SELECT * FROM in_interval QUALIFY row_number() OVER (PARTITION BY visit_id, m ORDER BY call_at, call_id) = 1
-),
-winners AS (
-    SELECT * FROM month_firsts QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY m DESC) = 1
-),
-matched AS (
-    SELECT c.event_id AS call_id, c.enrollment_id, c.occurred_at AS call_at, c.created_at AS call_created_at,
-           c.updated_at AS call_updated_at,
-           (SELECT v.event_id FROM visits v
-            WHERE v.enrollment_id = c.enrollment_id AND v.status = 'SCHEDULE' AND NOT v.deleted
-              AND CAST(v.due_at AS DATE) < CAST(c.occurred_at AS DATE)
-            ORDER BY v.due_at DESC, v.event_id DESC LIMIT 1) AS visit_id
-    FROM calls c
-),
-call_rows AS (
-    SELECT m.enrollment_id, CAST(date_trunc('month', m.call_at) AS DATE) AS month, m.visit_id, r.value AS result
-    FROM matched m LEFT JOIN element r ON r.event_id = m.call_id AND r.key = 'Cq7rTy4BsMw'
-    WHERE m.call_at IS NOT NULL
-),
-returns AS (
-    SELECT enrollment_id, CAST(date_trunc('month', call_at) AS DATE) AS month, count(*) AS returned
-    FROM winners GROUP BY ALL
-),
-per_enrollment AS (
-    SELECT enrollment_id, month, count(*) AS calls, count(visit_id) AS reached_overdue,
-           count(*) FILTER (WHERE result = 'AGREE_TO_VISIT') AS agreed,
-           count(*) FILTER (WHERE result = 'REMIND_TO_CALL') AS reminded,
-           count(*) FILTER (WHERE result = 'REMOVE_FROM_OVERDUE') AS removed
-    FROM call_rows GROUP BY ALL
-),
-counts AS (
-    SELECT coalesce(c.enrollment_id, r.enrollment_id) AS enrollment_id, coalesce(c.month, r.month) AS month,
-           coalesce(c.calls, 0) AS calls, coalesce(c.reached_overdue, 0) AS reached_overdue,
-           coalesce(c.agreed, 0) AS agreed, coalesce(c.reminded, 0) AS reminded, coalesce(c.removed, 0) AS removed,
-           coalesce(r.returned, 0) AS returned
-    FROM per_enrollment c FULL JOIN returns r ON r.enrollment_id = c.enrollment_id AND r.month = c.month
-)
-SELECT p.org_unit_uid, c.month, sum(c.calls) AS calls, sum(c.reached_overdue) AS reached_overdue,
-       sum(c.agreed) AS agreed, sum(c.reminded) AS reminded, sum(c.removed) AS removed, sum(c.returned) AS returned
-FROM counts c LEFT JOIN enrollments n ON n.enrollment_id = c.enrollment_id
-LEFT JOIN patients p ON p.patient_id = n.patient_id
-GROUP BY p.org_unit_uid, c.month
+-- Monthly overdue-call funnel per facility: each call looks up the latest visit due before its day.
+WITH calls AS (
+    SELECT o.*, date_trunc('month', o.occurred_at)::DATE AS month, n.patient_id, p.org_unit_uid,
+           (SELECT CASE WHEN v.status IN ('ACTIVE', 'COMPLETED') THEN coalesce(v.occurred_at > o.occurred_at, TRUE) ELSE TRUE END
+            FROM tracker_events v JOIN program_stages s ON s.stage_id = v.stage_id
+            WHERE s.uid = 'Vb7nQe2RtLk' AND v.enrollment_id = o.enrollment_id AND NOT v.deleted AND v.due_at::DATE < o.occurred_at::DATE
+            ORDER BY v.due_at DESC, v.event_id DESC LIMIT 1) AS missed
+    FROM {call_outcomes} o LEFT JOIN enrollments n ON n.enrollment_id = o.enrollment_id LEFT JOIN patients p ON p.patient_id = n.patient_id
+    WHERE o.occurred_at IS NOT NULL
+),
+back AS (SELECT DISTINCT call_id FROM {visit_call_attribution})
+SELECT org_unit_uid, month, count(*) AS calls, count(*) FILTER (WHERE missed) AS reached_overdue,
+       count(*) FILTER (WHERE call_result = 'AGREE_TO_VISIT') AS agreed, count(*) FILTER (WHERE call_result = 'REMIND_TO_CALL') AS reminded,
+       count(*) FILTER (WHERE call_result = 'REMOVE_FROM_OVERDUE') AS removed,
+       count(DISTINCT coalesce(patient_id, -1)) FILTER (WHERE event_id IN (SELECT call_id FROM back)) AS returned
+FROM calls GROUP BY ALL
