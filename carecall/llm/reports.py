@@ -68,9 +68,8 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     def compare(text: str, following: str) -> tuple:
         half = len(text) // 2
         edited = text[:len(text) - half] + following[:half]
-        old, new, other = map(sketch.paragraphs, (text, edited, following))
-        return (len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                sketch.Sketch(old, sketch.PRINT_CELLS).written(), sketch.Sketch(new, sketch.PRINT_CELLS).written(),
+        old, new, other = map(sketch.fingerprint, (text, edited, following))  # `following` last: it is the next `text`
+        return (len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), old, new,
                 sketch.likeness(old, new), sketch.likeness(old, other))
 
     return sketch.with_successor(

@@ -4,8 +4,10 @@ A text is cut into short paragraphs where its content says so (see `chunks`),
 and each paragraph's digest is added to three cells of a table. Tables of two
 versions subtract cell by cell, which leaves only the paragraphs they do not
 share. A cell left with one digest gives it away; taking it out of its other
-cells frees more, until all differing digests are known. When too many differ
-for the table, both versions are laid out again in one of twice the size.
+cells frees more, until all differing digests are known. A fingerprint has a
+power of two of cells, enough to recover all its paragraphs. So two of any size
+can be compared: the larger folds onto the smaller, and when too many digests
+differ for that, the smaller is laid out again in twice the size.
 
 Rules for odd input: a NULL text counts as an empty one, whose sketch is all
 zero; two texts without paragraphs are fully alike; a repeated paragraph counts
@@ -18,6 +20,7 @@ import base64
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from operator import sub, xor
 
 import numpy as np
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from carecall.llm.chunks import boundaries
 
-PRINT_CELLS = 8  # per table, in a written fingerprint
+LEAST_CELLS = 8  # per table
 CHECK = 0x9E3779B97F4B
 
 
@@ -38,11 +41,7 @@ def digest(paragraph: bytes) -> int:
     return hashed << 16 | hashed * CHECK >> 40 & 0xFFFF
 
 
-def is_digest(value: int) -> bool:
-    return (value >> 16) * CHECK >> 40 & 0xFFFF == value & 0xFFFF
-
-
-def paragraphs(text: str, mean_bytes: int = 80, least_bytes: int = 8) -> set[int]:
+def paragraphs(text: str, mean_bytes: int = 40, least_bytes: int = 8) -> set[int]:
     """Digests of a text's paragraphs: lines, long ones cut where their content says so."""
     if not text:
         return set()
@@ -56,21 +55,29 @@ class Sketch:
     """Three tables of cells; each cell has a count and the XOR of its digests."""
 
     def __init__(self, digests: Iterable[int], cells: int):
-        """`cells` per table, a power of two."""
+        """`cells` per table, a power of two; a digest's bits name its cell in each."""
         self.cells, self.count, self.mixed = cells, [0] * (3 * cells), [0] * (3 * cells)
-        self.add(digests, 1)
-
-    def add(self, digests: Iterable[int], times: int) -> None:
-        """Count each digest in the three cells that its bits name."""
-        count, mixed, last, second, third = self.count, self.mixed, self.cells - 1, self.cells, 2 * self.cells
+        count, mixed, last, second, third = self.count, self.mixed, cells - 1, cells, 2 * cells
         for value in digests:
-            a, b, c = value >> 16 & last, second + (value >> 28 & last), third + (value >> 40 & last)
-            count[a] += times
-            count[b] += times
-            count[c] += times
-            mixed[a] ^= value
-            mixed[b] ^= value
-            mixed[c] ^= value
+            for place in (value >> 16 & last, second + (value >> 28 & last), third + (value >> 40 & last)):
+                count[place] += 1
+                mixed[place] ^= value
+
+    def __len__(self) -> int:
+        """The number of digests."""
+        return sum(self.count[:self.cells])
+
+    def folded(self, cells: int) -> Sketch:
+        """The sketch of the same digests with fewer cells: cells that would share a place are joined."""
+        if cells == self.cells:
+            return self
+        found = Sketch((), cells)
+        for table in range(3):
+            for start in range(table * self.cells, (table + 1) * self.cells, cells):
+                for i in range(cells):
+                    found.count[table * cells + i] += self.count[start + i]
+                    found.mixed[table * cells + i] ^= self.mixed[start + i]
+        return found
 
     def minus(self, other: Sketch) -> Sketch:
         found = Sketch((), self.cells)
@@ -80,41 +87,73 @@ class Sketch:
 
     def peel(self) -> tuple[list[int], list[int]] | None:
         """The digests left with count 1 and with count -1; None if some cells cannot be resolved."""
-        plus, minus, last = [], [], self.cells - 1
-
-        def alone_in(cell: int, value: int) -> bool:
-            """A mixture hardly ever passes the check and names the very cell it is in."""
-            return is_digest(value) and value >> (16, 28, 40)[cell // self.cells] & last == cell % self.cells
-
-        while alone := {m: n for i, (n, m) in enumerate(zip(self.count, self.mixed)) if n in (1, -1) and alone_in(i, m)}:
-            if len(plus) + len(minus) > len(self.count):
+        count, mixed, last, second, third = self.count[:], self.mixed[:], self.cells - 1, self.cells, 2 * self.cells
+        found: dict[int, list[int]] = {1: [], -1: []}
+        alone, most = [i for i, n in enumerate(count) if n in found], 3 * self.cells
+        while alone:
+            cell = alone.pop()
+            times, value = count[cell], mixed[cell]
+            if times not in found or (value >> 16) * CHECK >> 40 & 0xFFFF != value & 0xFFFF:
+                continue
+            places = value >> 16 & last, second + (value >> 28 & last), third + (value >> 40 & last)
+            if cell not in places:
+                continue  # a mixture hardly ever passes the check and names the very cell it is in
+            found[times].append(value)
+            most -= 1
+            if most < 0:
                 return None  # a mixture did pass, and now comes and goes
-            for times, found in ((1, plus), (-1, minus)):
-                freed = [value for value, n in alone.items() if n == times]
-                found += freed
-                self.add(freed, -times)
-        return None if any(self.mixed) or any(self.count) else (plus, minus)
+            for place in places:
+                count[place] -= times
+                mixed[place] ^= value
+                if count[place] in found:
+                    alone.append(place)
+        return None if any(mixed) or any(count) else (found[1], found[-1])
 
     def written(self) -> str:
         """Every cell's count (32 bits) and digests (64 bits), little-endian, in base64."""
         return base64.b64encode(struct.pack(f"<{len(self.count)}i{len(self.mixed)}Q", *self.count, *self.mixed)).decode()
 
+    @classmethod
+    def read(cls, text: str) -> Sketch:
+        raw = base64.b64decode(text)
+        found = cls((), len(raw) // 36)
+        values = struct.unpack(f"<{3 * found.cells}i{3 * found.cells}Q", raw)
+        found.count, found.mixed = list(values[:3 * found.cells]), list(values[3 * found.cells:])
+        return found
+
 
-def difference(old: set[int], new: set[int], cells: int = 32) -> tuple[list[int], list[int]]:
-    """Paragraph digests only in `old` and only in `new`, recovered from sketches of their difference."""
-    while True:
-        left = Sketch(old, cells).minus(Sketch(new, cells))
-        if found := left.peel():
-            return found
+@lru_cache(maxsize=2)  # a text is often asked for again as the next one's neighbour
+def fingerprint(text: str) -> str:
+    """The written sketch of a text's paragraphs, in the smallest size from which all of them can be recovered."""
+    found, cells = sorted(paragraphs(text)), LEAST_CELLS
+    while 2 * cells < len(found):
+        cells *= 2
+    while (sketch := Sketch(found, cells)).peel() is None:
         cells *= 2
+    return sketch.written()
 
 
-def likeness(old: set[int], new: set[int]) -> float:
-    """Share of paragraphs that two versions have in common, from 0 to 1."""
-    if not len(old) + len(new):
-        return 1.0
-    gone, added = difference(old, new)
-    return 1 - (len(gone) + len(added)) / (len(old) + len(new))
+def difference(old: Sketch, new: Sketch) -> tuple[list[int], list[int]]:
+    """Paragraph digests only in `old` and only in `new`.
+
+    The larger sketch is folded onto the smaller one. When too many digests differ
+    for that size, the smaller one is laid out anew in twice the size.
+    """
+    small, large = sorted((old, new), key=lambda s: s.cells)
+    found, cells = small.minus(large.folded(small.cells)).peel(), small.cells
+    if found is None:
+        few, many = small.peel()[0], large.peel()[0]
+        while found is None:
+            cells *= 2
+            found = Sketch(few, cells).minus(large.folded(cells) if cells <= large.cells else Sketch(many, cells)).peel()
+    return found if small is old else found[::-1]
+
+
+def likeness(old: str, new: str) -> float:
+    """Share of paragraphs that two fingerprints have in common, from 0 to 1."""
+    a, b = Sketch.read(old), Sketch.read(new)
+    total = len(a) + len(b)
+    return 1 - sum(map(len, difference(a, b))) / total if total and old != new else 1.0
 
 
 def with_successor(documents: DataFrame, visit: Callable[[str, str], tuple], schema: str) -> DataFrame:

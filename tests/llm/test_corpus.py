@@ -128,11 +128,16 @@ def test_simhash_index_matches_brute_force(spark):
     assert [found.get(i, i) for i in range(len(prints))] == labels.tolist()
 
 
-def test_sketch_recovers_differing_paragraphs():
-    old, new = sketch.paragraphs(sentence(1, 4000)), sketch.paragraphs("new start " + sentence(1, 4000) + sentence(2, 900))
-    gone, added = sketch.difference(old, new, cells=2)
-    assert (set(gone), set(added)) == (old - new, new - old)
-    assert len(gone) <= 2 and sketch.likeness(old, old) == 1 == sketch.likeness(set(), set())
+@pytest.mark.parametrize("words", [0, 1, 40, 700, 9000])
+def test_fingerprints_alone_tell_the_differing_paragraphs(words):
+    for other in ["", "one", sentence(2, 5000), sentence(1, words // 2) + sentence(3, words // 2), "new start " + sentence(1, words)]:
+        a, b = sentence(1, words), other
+        old, new = sketch.paragraphs(a), sketch.paragraphs(b)
+        prints = sketch.fingerprint(a), sketch.fingerprint(b)
+        gone, added = sketch.difference(*map(sketch.Sketch.read, prints))
+        assert (set(gone), set(added)) == (old - new, new - old)
+        shared = 1 - len(old ^ new) / (len(old) + len(new)) if old or new else 1
+        assert sketch.likeness(*prints) == sketch.likeness(*prints[::-1]) == pytest.approx(shared)
 
 
 def test_successors_cross_range_borders(spark):
