@@ -9,15 +9,20 @@ an item when enough windows match in one region and the slots agree: each value
 of the item stands for one value of the document throughout. Added, missing or
 split words shift the alignment, so a region spans neighbouring alignments.
 
-Rules for odd input: NULL and empty texts match nothing, nor do items of fewer
-than `window` words; rows without an id are left out, as nothing could name
+A capitalised word where a sentence starts may be a name or not, so windows
+with one are hashed a second time with the name's placeholder there. Items with
+too few words for a window, or hardly any ordinary ones, must match word by
+word; a benchmark whose items are single words thus marks every document with
+one of them.
+
+Rules for odd input: NULL and empty texts match nothing; rows without an id are left out, as nothing could name
 them; repeated rows count once; an empty benchmark gives an empty result.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,7 +37,8 @@ WINDOW = 8
 FILTER_SIZE = 1 << 23
 MAX_WORDS_KEPT = 500_000  # per task; the table of words starts anew beyond
 MOST_SHIFT = 4  # words that one edit adds or takes away within a region
-WINDOWS = "id long, place int, hash long, slots array<string>, values array<string>, windows int"
+WINDOWS = "id long, place int, hash long, slots array<string>, values array<string>, windows int, way int"
+AS_WRITTEN, WITH_OPENING_NAMES = 0, -1  # ways to hash a window; a positive one counts the words of an exact match
 UNITS = set("""mm cm m km g kg mg t l ml s h min hz kb mb gb c f k inch inches foot feet mile miles yard yards pound
 pounds ounce ounces gram grams meter meters metre metres litre litres liter liters second seconds minute minutes hour
 hours day days week weeks month months year years dollar dollars euro euros cent cents degree degrees percent""".split())
@@ -62,8 +68,8 @@ class Templates(dict):
         self[raw] = found = xxhash.xxh64_intdigest(lower.encode("utf-8", "replace")) & ~15 | kind | ends << 3
         return found
 
-    def of(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Words, template hashes and slot kinds of a text (PLAIN for ordinary words)."""
+    def of(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Words, their hashes, slot kinds (PLAIN for ordinary words), and which may be names that open a sentence."""
         words = text.split()
         found = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         kind = (found & np.uint64(7)).astype(np.int8)
@@ -74,8 +80,9 @@ class Templates(dict):
         starts[1:] = found[:-1] & np.uint64(8)
         after_number = np.zeros(len(words), bool)
         after_number[1:] = kind[:-1] == NUMERIC
-        kind[(kind == NAME) & starts | (kind == UNIT) & ~after_number] = PLAIN
-        return words, np.where(kind == PLAIN, found & ~np.uint64(15), PLACEHOLDERS[kind]), kind
+        opening = (kind == NAME) & starts
+        kind[opening | (kind == UNIT) & ~after_number] = PLAIN
+        return words, found & ~np.uint64(15), kind, opening
 
 
 @lru_cache(maxsize=1)
@@ -84,19 +91,47 @@ def known_templates() -> Templates:
     return Templates()
 
 
-def template_windows(text: str, templates: Templates, window: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Words, slot kinds, and places and hashes of the windows in which ordinary words prevail."""
-    words, hashes, kind = templates.of(text)
-    count = len(words) - window + 1
-    if count < 1:
-        return words, kind, np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    rolled, plain = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+def rolled(values: np.ndarray, window: int) -> np.ndarray:
+    """A hash of each run of `window` values."""
+    count = max(len(values) - window + 1, 0)
+    found = np.zeros(count, np.uint64)
     for i in range(window):
-        rolled = rolled * np.uint64(0x100000001B3) + hashes[i:i + count]
-        plain += kind[i:i + count] == PLAIN
-    rolled ^= rolled >> np.uint64(29)
-    places = np.flatnonzero(2 * plain >= window)
-    return words, kind, places, rolled[places]
+        found = found * np.uint64(0x100000001B3) + values[i:i + count]
+    return found ^ found >> np.uint64(29)
+
+
+def sums(marks: np.ndarray, window: int) -> np.ndarray:
+    """How many of each run of `window` places are marked."""
+    total = np.r_[0, np.cumsum(marks)]
+    return total[window:] - total[:-window] if len(marks) >= window else total[:0]
+
+
+def template_windows(hashes: np.ndarray, kind: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the windows in which ordinary words prevail."""
+    places = np.flatnonzero(2 * sums(kind == PLAIN, window) >= window)
+    return places, rolled(np.where(kind == PLAIN, hashes, PLACEHOLDERS[kind]), window)[places]
+
+
+def text_windows(text: str, templates: Templates, window: int, exact: Iterable[int] | None) -> tuple[int, list[str], list[tuple]]:
+    """Number of template windows, words, and (way, slot kinds, places, hashes) for each way to hash the text.
+
+    `exact` are the lengths of exact matches to look for; None chooses one for a text without template windows.
+    """
+    words, hashes, kind, opening = templates.of(text)
+    found = [(AS_WRITTEN, kind, *template_windows(hashes, kind, window))]
+    total = len(found[0][2])
+    if opening.any():
+        named = np.where(opening, np.int8(NAME), kind)
+        places, second = template_windows(hashes, named, window)
+        with_name = sums(opening, window)[places] > 0
+        found.append((WITH_OPENING_NAMES, named, places[with_name], second[with_name]))
+    if exact is None:
+        exact = [min(len(words), window)] if words and not total else []
+    for length in exact:
+        same = rolled(hashes, length) ^ np.uint64(length)
+        total = total or len(same)
+        found.append((length, np.full(len(words), PLAIN, np.int8), np.arange(len(same)), same))
+    return total, words, found
 
 
 def whole_values(words: list[str], kind: np.ndarray, start: int, end: int) -> list[str]:
@@ -113,22 +148,23 @@ def whole_values(words: list[str], kind: np.ndarray, start: int, end: int) -> li
     return found
 
 
-def windows_of(texts: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """The template windows of `texts` (id, text), as WINDOWS; `wanted` marks hashes by their last bits."""
+def windows_of(texts: DataFrame, window: int, wanted: np.ndarray | None = None, exact: list[int] | None = None) -> DataFrame:
+    """The windows of `texts` (id, text), as WINDOWS; `wanted` marks hashes by their last bits."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates = known_templates()
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
-                words, kind, places, hashes = template_windows(text, templates, window)
-                total = len(places)
-                if wanted is not None:
-                    chosen = wanted[hashes & np.uint64(FILTER_SIZE - 1)]
-                    places, hashes = places[chosen], hashes[chosen]
-                for place, hashed in zip(places.tolist(), hashes.view(np.int64).tolist()):
-                    slots = [words[i].strip(EDGE).lower() for i in range(place, place + window) if kind[i] != PLAIN]
-                    rows.append((key, place, hashed, slots, whole_values(words, kind, place, place + window), total))
+                total, words, ways = text_windows(text, templates, window, exact)
+                for way, kind, places, hashes in ways:
+                    if wanted is not None:
+                        chosen = wanted[hashes & np.uint64(FILTER_SIZE - 1)]
+                        places, hashes = places[chosen], hashes[chosen]
+                    size = way if way > 0 else window
+                    for place, hashed in zip(places.tolist(), hashes.view(np.int64).tolist()):
+                        slots = [words[i].strip(EDGE).lower() for i in range(place, place + size) if kind[i] != PLAIN]
+                        rows.append((key, place, hashed, slots, whole_values(words, kind, place, place + size), total, way))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in WINDOWS.split(", ")])
 
     return texts.where("id is not null and text <> ''").mapInPandas(found, WINDOWS)
@@ -145,8 +181,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     marks = items.select(F.col("hash").bitwiseAND(F.lit(FILTER_SIZE - 1)).alias("mark")).distinct().toPandas()["mark"]
     wanted = np.zeros(FILTER_SIZE, bool)
     wanted[marks.to_numpy(np.int64)] = True
+    exact = [r["way"] for r in items.where("way > 0").select("way").distinct().collect()]  # at most `window` lengths
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    pairs = windows_of(texts, window, wanted).alias("d").join(items.alias("b"), "hash").select(
+    # Opening names count in a second judgement, as they may disagree where the words as written agree.
+    with_names = (F.col("d.way") == WITH_OPENING_NAMES) | (F.col("b.way") == WITH_OPENING_NAMES)
+    judged = F.explode(F.when(with_names, F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True))))
+    pairs = windows_of(texts, window, wanted, exact).alias("d").join(items.alias("b"), "hash").select(
+        judged.alias("named"),
         F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), (F.col("d.place") - F.col("b.place")).alias("place"),
         F.col("b.place").alias("window"), F.col("b.windows").alias("of"),
         *[F.arrays_zip(F.col(f"b.{c}").alias("item"), F.col(f"d.{c}").alias("document")).alias(c) for c in ("slots", "values")])
@@ -154,11 +195,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     def united(column: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(column))).alias(column)
 
-    aligned = saved(pairs.groupBy("doc_id", "item_id", "place").agg(
+    aligned = saved(pairs.groupBy("doc_id", "item_id", "named", "place").agg(
         F.collect_set("window").alias("found"), F.max("of").alias("of"), united("slots"), united("values")), "alignments")
-    order = Window.partitionBy("doc_id", "item_id").orderBy("place")
+    order = Window.partitionBy("doc_id", "item_id", "named").orderBy("place")
     apart = F.when(F.col("place") - F.lag("place").over(order) <= MOST_SHIFT, 0).otherwise(1)
-    regions = (aligned.withColumn("apart", apart).withColumn("region", F.sum("apart").over(order)).groupBy("doc_id", "item_id", "region")
+    regions = (aligned.withColumn("apart", apart).withColumn("region", F.sum("apart").over(order)).groupBy("doc_id", "item_id", "named", "region")
                .agg(F.min_by("place", F.array_min("found")).alias("place"), united("found"), F.max("of").alias("of"),
                     united("slots"), united("values")).drop("region"))
 

@@ -248,3 +248,20 @@ def test_pipeline_keeps_one_copy_and_clean_documents(spark, data_dir):
     groups = reports.near_duplicate_groups(spark, root).select("component_id").distinct()
     assert after.columns == before.columns and after.count() == groups.count()
     assert corpus_pipeline.run(spark, root).count() > 0
+
+
+def test_names_that_open_sentences_may_change(spark):
+    question = "{0} buys some pens for the whole class today. {0} gives half of them away before lunch. How many pens are left for {0} then?"
+    rows = [(1, "First read this. " + question.format("Pedro") + " " + sentence(1)), (2, question.format("Maria")),
+            (3, question.replace("{0} gives", "Ann gives").format("Pedro") + " " + sentence(2)), (4, sentence(3))]
+    items = spark.createDataFrame([(7, question.format("Maria"))], "item_id long, text string")
+    found = {r.doc_id: r.share for r in decontamination.contaminated(docs(spark, rows), items, least_share=0.9).collect()}
+    assert found == {1: 1.0, 2: 1.0}
+
+
+def test_short_items_match_word_by_word(spark):
+    items = [(1, "Name the capital of Peru."), (2, "12 34 56 78 90 11 22 33 44 55"), (3, "fjord"), (4, "?!")]
+    rows = [(1, sentence(1) + " name the capital of peru " + sentence(2)), (2, "name the capital of Chile"),
+            (3, "then 12 34 56 78 90 11 22 33 44 55 end"), (4, "12 34 56 78 99 11 22 33 44 55"), (5, "a fjord, too"), (6, "?!")]
+    found = decontamination.contaminated(docs(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (5, 3)}
