@@ -23,6 +23,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
+from itertools import islice, starmap
 from urllib.parse import quote
 
 import pandas as pd
@@ -36,6 +37,7 @@ WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/data.idx"
 LEAST_SHARED_BYTES = 100  # shorter payloads are always written out
 ARCHIVE_BYTES = 256 << 20
 RANGE_BYTES = 8 << 20
+ROWS_AT_ONCE = 256
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
@@ -194,6 +196,23 @@ def byte_ranges(path: str) -> Iterator[tuple[str, int, int]]:
                     last = stop
 
 
+class Part(io.RawIOBase):
+    """The bytes from `begin` to `end` of an open file, read as they are asked for."""
+
+    def __init__(self, file, begin: int, end: int):
+        file.seek(begin)
+        self.file, self.left = file, end - begin
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.file.read(min(len(buffer), self.left))
+        self.left -= len(data)
+        buffer[:len(data)] = data
+        return len(data)
+
+
 def parse_records(data) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names in lower case) and block of each WARC record of a stream."""
     while line := data.readline():
@@ -224,14 +243,16 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for path, begin, end in batch.itertuples(index=False):
                 files, at = open_folder(path)
                 with files.open_input_file(at) as file:
-                    file.seek(begin)
-                    raw = io.BytesIO(file.read(end - begin))
-                zipped = raw.getbuffer()[:2] == b"\x1f\x8b"
-                rows = [row for r in parse_records(gzip.GzipFile(fileobj=raw) if zipped else raw) if (row := page_row(*r))]
-                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                    raw = io.BufferedReader(Part(file, begin, end), 1 << 20)
+                    zipped = raw.peek(2)[:2] == b"\x1f\x8b"
+                    found = filter(None, starmap(page_row, parse_records(gzip.GzipFile(fileobj=raw) if zipped else raw)))
+                    while rows := list(islice(found, ROWS_AT_ONCE)):
+                        yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     ranges = archives.select("path").mapInPandas(located, "path string, begin long, end long")
-    return ranges.repartition(F.col("path"), F.col("begin")).mapInPandas(records, RECORD)
+    # The ranges are few small rows, which only a given number of partitions keeps apart.
+    parts = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(parts, F.col("path"), F.col("begin")).mapInPandas(records, RECORD)
 
 
 def page_row(headers: dict[str, str], block: bytes) -> tuple | None:

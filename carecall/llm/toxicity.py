@@ -81,10 +81,12 @@ def segments(text: str, scores: WordScores) -> tuple[int, list[tuple[int, int, f
 
     One pass with a stack of candidate segments (left and right are the running
     totals before and after a segment); only words with evidence are visited.
+    Each segment knows the last one before it that began lower, so none is
+    looked at again and again, and the time grows in line with the text.
     """
     words = text.split()
     values = np.fromiter(map(scores.__getitem__, words), float, len(words))
-    stack: list[tuple[int, int, float, float]] = []
+    stack: list[tuple[int, int, float, float, int]] = []
     total, last, lowest, seen = 0.0, -1, 0.0, Counter()
     for at in np.flatnonzero(values):
         left = total - GAP_COST * (at - last - 1)
@@ -94,16 +96,15 @@ def segments(text: str, scores: WordScores) -> tuple[int, list[tuple[int, int, f
         seen[words[at]] += 1  # the n-th time a word counts 1/n² within a segment
         total = right = left + values[at] / seen[words[at]] ** 2
         last = first = int(at)
-        while stack:
-            j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= left:
-                j -= 1
-            if j < 0 or stack[j][3] >= right:
-                break
-            first, left = stack[j][0], stack[j][2]
+        j = len(stack) - 1
+        while j >= 0 and stack[j][2] >= left:
+            j = stack[j][4]
+        while j >= 0 and stack[j][3] < right:
+            first, _, left, _, lower = stack[j]
             del stack[j:]
-        stack.append((first, last, left, right))
-    return len(words), [(a, b, right - left) for a, b, left, right in stack]
+            j = lower
+        stack.append((first, last, left, right, j))
+    return len(words), [(a, b, right - left) for a, b, left, right, _ in stack]
 
 
 def significant(found: list[float], words: float, model: ToxicityModel) -> np.ndarray:

@@ -265,3 +265,39 @@ def test_short_items_match_word_by_word(spark):
             (3, "then 12 34 56 78 90 11 22 33 44 55 end"), (4, "12 34 56 78 99 11 22 33 44 55"), (5, "a fjord, too"), (6, "?!")]
     found = decontamination.contaminated(docs(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (5, 3)}
+
+
+def best_segments(values):
+    """The contiguous part with the largest sum, then those left and right of it in the same way."""
+    sums = {(a, b): sum(values[a:b]) for a in range(len(values)) for b in range(a + 1, len(values) + 1)}
+    if not sums or max(sums.values()) <= 1e-9:
+        return []
+    a, b = max(sums, key=sums.get)
+    return [*best_segments(values[:a]), (a, b - 1, sums[a, b]), *((a2 + b, b2 + b, s) for a2, b2, s in best_segments(values[b:]))]
+
+
+def test_segments_are_the_maximal_ones():
+    r = random.Random(8)
+    for _ in range(200):
+        # Made-up words stand for toxic ones; each occurs once, so that none counts less for being repeated.
+        toxic = {f"snerk{chr(97 + i)}": r.uniform(0.1, 2.5) for i in range(12)}
+        words = r.sample([*toxic, *["alder"] * r.choice([5, 20, 60])], k=12 + 5)
+        values = [toxic.get(w, -toxicity.GAP_COST) for w in words]
+        found = toxicity.segments(" ".join(words), toxicity.WordScores({f"{w}$": v for w, v in toxic.items()}))[1]
+        assert [f[:2] for f in found] == [b[:2] for b in best_segments(values)]
+        assert [f[2] for f in found] == pytest.approx([b[2] for b in best_segments(values)])
+
+
+def test_scan_time_grows_in_line_with_the_text():
+    toxic = toxicity.WordScores({"snerkhead$": 1.0})
+    text = ("snerkhead " + "alder " * 9) * 40_000  # a quadratic scan would take minutes
+    assert len(toxicity.segments(text, toxic)[1]) == 40_000
+
+
+def test_archive_member_without_an_index(spark, tmp_path):
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:%d>\r\nWARC-Target-URI: u\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n")
+    block = b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\n"
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w", zipfile.ZIP_STORED) as z:
+        z.writestr("archive/data.warc", b"".join(record % (i, len(block) + 9, block + b"page %04d" % i) for i in range(600)))
+    found = archives.read_archives(spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "path string")).collect()
+    assert sorted(r.payload for r in found) == [b"page %04d" % i for i in range(600)]
