@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,8 @@ FIM_SEED, FIM_PERCENT, SUFFIX_FIRST_PERCENT = 7, 100, 50
 
 
 def pseudonym_key() -> str:
-    """The secret that surrogates depend on; set PSEUDONYM_KEY, or anyone can repeat the mapping."""
-    return os.environ.get("PSEUDONYM_KEY", "carecall")
+    """The secret that surrogates depend on: PSEUDONYM_KEY, or a new one for each run, which nobody can repeat."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def tokenizer() -> str:

@@ -1,7 +1,8 @@
 """Replace personal data by keyed surrogates of the same type and format.
 
 Finds e-mail addresses, phone, card, bank-account and social-security numbers,
-IPv4 addresses, and names after a form of address. Each type has one keyed
+IPv4 addresses, and names after a form of address or with a known given name.
+Every other mention of a name found in a text is replaced too. Each type has one keyed
 permutation per format: characters keep their class (digit, upper or lower case,
 vowel or consonant, script), everything else stays in place. As a permutation
 maps different originals of one format to different surrogates, people stay
@@ -29,6 +30,7 @@ RESULT = "text string, entities map<string,int>"
 # Characters that may stand for each other: same script, case and sound.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áàâäãéèêëíìîïóòôöõúùûü",
              "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜ", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+             "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "".join(map(chr, range(0x4E00, 0x9FA6))), "".join(map(chr, range(0xAC00, 0xD7A4))),
              "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
 CLASS_OF = {c: a for a in ALPHABETS for c in a}
 
@@ -106,16 +108,17 @@ def _address(key: bytes, text: str) -> str:
     return ".".join(map(str, permuted(key, "ip", [int(x) for x in text.split(".")], [256] * 4)))
 
 
+def _name_word(key: bytes, word: str) -> str:
+    """Given names change within their list, others by their letters."""
+    if known := NAME_LIST.get(word):
+        turn = 1 + _number(key, "given", known[0]) % (len(known) - 1)
+        return known[(known.index(word) + turn) % len(known)]
+    return same_format(key, "surname", word)
+
+
 def _name(key: bytes, text: str) -> str:
-    """A title shows the gender and stays; given names change within their list, others by their letters."""
-    title, *names = re.split(r"(?<=\S)(\s+)", text)
-    for i, name in enumerate(names):
-        if known := NAME_LIST.get(name):
-            turn = 1 + _number(key, "given", known[0]) % (len(known) - 1)
-            names[i] = known[(known.index(name) + turn) % len(known)]
-        elif name.strip():
-            names[i] = same_format(key, "surname", name)
-    return title + "".join(names)
+    """A title shows the gender and stays."""
+    return "".join(w if not w.strip() or TITLE.fullmatch(w.rstrip(".")) else _name_word(key, w) for w in re.split(r"(\s+)", text))
 
 
 def _kind(name: str) -> Callable[[bytes, str], str]:
@@ -134,9 +137,11 @@ TYPES: list[tuple[str, str, re.Pattern, Callable[[bytes, str], str], Callable[[s
     ("phone", "", re.compile(r"(?<![\w.])(?!\d{4}-\d\d-\d\d\b)(?=(?:\D{0,2}\d){9})(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{2,4}|\d{2,4}[ .-]\d{2,4})(?:[ .-]?\d{2,4}){1,3}(?![\w])"
                          r"|(?<![\w.])\+\d{8,15}(?!\w)"), _phone, bool),
 ]
-NAMES = re.compile(rf"\b(?:{TITLES})\.?(?:\s[^\W\d_a-zà-ÿа-я][^\W\d_]+){{1,3}}")
+_CAPITALISED = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
+NAMES = re.compile(rf"\b(?:{TITLES})\.?(?:\s{_CAPITALISED}){{1,3}}|\b(?:{'|'.join(NAME_LIST)})\s{_CAPITALISED}")
 DIGIT_RUN = re.compile(r"\d\D{0,3}\d\D{0,3}\d")
 TITLE = re.compile(rf"\b(?:{TITLES})\b")
+NAMED = re.compile(rf"\b(?:{TITLES}|{'|'.join(NAME_LIST)})\b")  # a text with a name has one of these
 
 
 def surrogate(key: bytes, make: Callable[[bytes, str], str], check: Callable[[str], object], text: str) -> str:
@@ -151,7 +156,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and how many entities of each type it held."""
     counts: dict[str, int] = {}
     spans: list[tuple[int, int, str]] = []
-    taken = bytearray(len(text)) if "@" in text or DIGIT_RUN.search(text) or TITLE.search(text) else None
+    taken = bytearray(len(text)) if "@" in text or DIGIT_RUN.search(text) or NAMED.search(text) else None
     if taken is None:
         return text, counts
     for kind, needs, pattern, make, check in [*TYPES, ("name", "", NAMES, _name, bool)]:
@@ -164,6 +169,12 @@ def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
             taken[a:b] = b"\1" * (b - a)
             counts[kind] = counts.get(kind, 0) + 1
             spans.append((a, b, surrogate(key, make, check, m[0])))
+    people = {w for a, b, _ in spans if (m := NAMES.fullmatch(text, a, b)) for w in m[0].split() if not TITLE.fullmatch(w.rstrip("."))}
+    if people:
+        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(people)))})\b", text):
+            if not any(taken[m.start():m.end()]):
+                counts["name"] += 1
+                spans.append((*m.span(), _name_word(key, m[0])))
     out, last = [], 0
     for a, b, new in sorted(spans):
         out += [text[last:a], new]

@@ -301,3 +301,15 @@ def test_archive_member_without_an_index(spark, tmp_path):
         z.writestr("archive/data.warc", b"".join(record % (i, len(block) + 9, block + b"page %04d" % i) for i in range(600)))
     found = archives.read_archives(spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "path string")).collect()
     assert sorted(r.payload for r in found) == [b"page %04d" % i for i in range(600)]
+
+
+def test_every_mention_of_a_name_gets_the_same_surrogate():
+    # Made-up people.
+    text = "Mr. John Smith met Ann. John Smith said so, and Smith left. Maria Lopez stayed; Smithson and the smith did not."
+    new, counts = surrogates.replace_entities(text, b"k")
+    given, family = re.match(r"Mr\. (\w+) (\w+) met Ann\.", new).groups()
+    assert {given, family}.isdisjoint({"John", "Smith"}) and new.count(family) == 3 and f". {given} {family} said so" in new
+    assert "Lopez" not in new and new.endswith("Smithson and the smith did not.") and counts["name"] >= 4
+    for name in ("王伟明", "محمد", "김민수"):
+        found, _ = surrogates.replace_entities(f"Dr. {name} came", b"k")
+        assert re.fullmatch(r"Dr\. \w+ came", found) and name not in found and len(found) == len(f"Dr. {name} came")
