@@ -7,7 +7,8 @@ share. A cell left with one digest gives it away; taking it out of its other
 cells frees more, until all differing digests are known. A fingerprint has a
 power of two of cells, enough to recover all its paragraphs. So two of any size
 can be compared: the larger folds onto the smaller, and when too many digests
-differ for that, the smaller is laid out again in twice the size.
+differ for that, each gives up all its digests by itself. A text whose digests
+cannot be peeled is laid out again in twice the size.
 
 Rules for odd input: a NULL text counts as an empty one, whose sketch is all
 zero; two texts without paragraphs are fully alike; a repeated paragraph counts
@@ -137,16 +138,14 @@ def difference(old: Sketch, new: Sketch) -> tuple[list[int], list[int]]:
     """Paragraph digests only in `old` and only in `new`.
 
     The larger sketch is folded onto the smaller one. When too many digests differ
-    for that size, the smaller one is laid out anew in twice the size.
+    for that size, each sketch is peeled alone, which its own size allows.
     """
-    small, large = sorted((old, new), key=lambda s: s.cells)
-    found, cells = small.minus(large.folded(small.cells)).peel(), small.cells
+    cells = min(old.cells, new.cells)
+    found = old.folded(cells).minus(new.folded(cells)).peel()
     if found is None:
-        few, many = small.peel()[0], large.peel()[0]
-        while found is None:
-            cells *= 2
-            found = Sketch(few, cells).minus(large.folded(cells) if cells <= large.cells else Sketch(many, cells)).peel()
-    return found if small is old else found[::-1]
+        a, b = set(old.peel()[0]), set(new.peel()[0])
+        found = list(a - b), list(b - a)
+    return found
 
 
 def likeness(old: str, new: str) -> float:
