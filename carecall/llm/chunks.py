@@ -4,9 +4,9 @@ A gear hash rolls over the bytes of each text, and a chunk ends wherever the
 hash is the smallest of some window of places. Cuts depend on the nearby bytes
 only, so an insertion moves the chunks around it and no others, and a repeated
 passage longer than two windows always holds a whole chunk. Chunks are
-deduplicated by digest over all documents; neighbouring chunks that other
-documents hold too form the core of a passage, which is then extended byte by
-byte to where the texts part.
+deduplicated by digest over all documents; neighbouring chunks that another
+document holds side by side too form the core of a passage, which is then
+extended byte by byte to where the two texts part.
 
 Rules for odd input: NULL and empty texts have no chunks; rows that repeat a
 doc_id count as one document, so they do not repeat each other; rows without id
@@ -27,7 +27,7 @@ from carecall.llm.tables import saved
 
 WINDOW_BYTES = 96  # chunks are half as long on average
 HASHED_BYTES = 32  # what the rolling hash sees
-REACH = 256  # a core ends less than two windows and a hash before its passage does
+REACH = 384  # how far a core is extended; without chunks that others hold too, its passage ends within 224 bytes
 INSIDE = 64  # bytes of the core that are looked at to end a passage between words
 CHUNKS = "doc_id long, copy int, first_byte int, end_byte int, words int, digest long"
 # One random 32-bit number per byte value, from a fixed seed.
@@ -120,7 +120,7 @@ def common_start(a: bytes, b: bytes) -> int:
 
 def extended_left(own: bytes, at: int, other: bytes, other_at: int) -> tuple[int, int]:
     """How many bytes before `at` the passage begins, at a whole word, and the words this adds."""
-    start = at - common_start(own[:at][::-1], other[:other_at][::-1])
+    start = at - common_start(own[:at][::-1][:REACH], other[:other_at][::-1])
     if start and not own[start - 1:start].isspace():
         while start < len(own) and not own[start:start + 1].isspace():
             start += 1
@@ -130,7 +130,7 @@ def extended_left(own: bytes, at: int, other: bytes, other_at: int) -> tuple[int
 
 def extended_right(own: bytes, at: int, other: bytes, other_at: int) -> tuple[int, int]:
     """How many bytes after `at` the passage ends, with a whole word, and the words this adds."""
-    end = at + common_start(own[at:], other[other_at:])
+    end = at + common_start(own[at:at + REACH], other[other_at:])
     goes_on = 0 < at < end and len(own[at - 1:at + 1].strip()) == 2  # the first of these words began before
     begun = len(own[at:end].split()) - goes_on
     if end < len(own) and not own[end:end + 1].isspace():
@@ -146,51 +146,55 @@ def extensions(left: pd.Series, own: pd.Series, at: pd.Series, other: pd.Series,
 
 
 def surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """`places` (doc_id, copy, left, byte) with the `near` bytes there, most of them on the outer side."""
+    """`places` (doc_id, copy, left, byte) with the `near` bytes there, most of them on the outer side.
+
+    One byte more than REACH tells whether a text ends there or goes on.
+    """
     wanted = places.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("left", "byte")).alias("places"))
     raw, before = F.col("text").cast("binary"), _bytes_before(F.col("p.left"), F.col("p.byte"))
-    after = F.when(F.col("p.left"), INSIDE).otherwise(REACH)
+    after = F.when(F.col("p.left"), INSIDE).otherwise(REACH + 1)
     return (_texts(documents).join(wanted, ["doc_id", "copy"]).select("doc_id", "copy", "text", F.explode("places").alias("p"))
             .select("doc_id", "copy", "p.left", "p.byte", F.substring(raw, F.col("p.byte") - before + 1, before + after).alias("near"))
             .dropDuplicates(["doc_id", "copy", "left", "byte"]))
 
 
 def _bytes_before(left: Column, byte: Column) -> Column:
-    return F.least(byte, F.when(left, REACH).otherwise(INSIDE))
+    return F.least(byte, F.when(left, REACH + 1).otherwise(INSIDE))
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     """(doc_id, first_byte, end_byte, words, first_doc_id) for each passage that another document holds too.
 
-    A passage is a run of neighbouring repeated chunks, extended at both ends as
-    far as the documents with the smallest and the largest id that hold the
-    chunk there go on alike. It begins and ends with whole words, at least
-    `least_words` of them. `first_doc_id` is the smallest id holding a part of
-    it: where it equals `doc_id` the passage is the copy to keep.
+    Each repeated chunk is lined up with the documents with the smallest and the
+    largest id that hold it. Neighbouring chunks that stand side by side in the
+    same other document form a run, which is extended at both ends as far as
+    these two texts go on alike. So every passage stands in full in one other
+    document. It begins and ends with whole words, at least `least_words` of
+    them, and lies in no longer passage of its text. `first_doc_id` is the
+    smallest id found to hold it: where it equals `doc_id` the passage is the
+    copy to keep.
     """
     chunks = saved(chunk(documents), "chunks")
-    shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-              .where("first_doc_id <> last_doc_id"))
+    place = F.struct("doc_id", "copy", "end_byte")
+    shared = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first.doc_id <> last.doc_id"))
     # Both sides of the join are files, so adaptive execution can split a chunk that very many documents hold.
-    repeated = saved(chunks.join(saved(shared, "shared-chunks"), "digest"), "repeated-chunks")
-    text = Window.partitionBy("doc_id", "copy").orderBy("first_byte")
+    repeated = saved(chunks.join(saved(shared, "shared-chunks"), "digest").drop("digest"), "repeated-chunks")
+    pair = ["doc_id", "copy", "other_id", "other_copy", "shift"]
+    lined_up = (repeated.dropDuplicates(["doc_id", "copy", "first_byte"]).repartition("doc_id", "copy")
+                .select("doc_id", "copy", "first_byte", "end_byte", "words", F.explode(F.array("first", "last")).alias("o"))
+                .where("o.doc_id <> doc_id")
+                .select("*", F.col("o.doc_id").alias("other_id"), F.col("o.copy").alias("other_copy"),
+                        (F.col("o.end_byte") - F.col("end_byte")).alias("shift")))
+    text = Window.partitionBy(pair).orderBy("first_byte")
     begins = F.when(F.lag("end_byte").over(text) == F.col("first_byte"), 0).otherwise(1)
-    holders = F.struct("digest", F.array("first_doc_id", "last_doc_id").alias("ids"))
-    cores = (repeated.dropDuplicates(["doc_id", "copy", "first_byte"]).withColumn("begins", begins)
-             .withColumn("run", F.sum("begins").over(text)).groupBy("doc_id", "copy", "run")
-             .agg(F.min("first_byte").alias("first_byte"), F.max("end_byte").alias("end_byte"), F.sum("words").alias("words"),
-                  F.min("first_doc_id").alias("first_doc_id"), F.min_by(holders, "first_byte").alias("before"),
-                  F.max_by(holders, "first_byte").alias("after")))
-    sides = F.explode(F.array(F.struct(F.lit(True).alias("left"), F.col("first_byte").alias("byte"), F.col("before").alias("at")),
-                              F.struct(F.lit(False).alias("left"), F.col("end_byte").alias("byte"), F.col("after").alias("at"))))
-    core = ["doc_id", "copy", "first_byte", "end_byte", "words", "first_doc_id"]
-    open_ends = (cores.select(*core, sides.alias("s")).select(*core, "s.left", "s.byte", "s.at.digest", F.explode("s.at.ids").alias("other_id"))
-                 .where("other_id <> doc_id"))
-    places = (repeated.where("doc_id in (first_doc_id, last_doc_id)").groupBy(F.col("doc_id").alias("other_id"), "digest")
-              .agg(F.min(F.struct("copy", "first_byte", "end_byte")).alias("o")))
-    ends = saved(saved(open_ends, "open-ends").join(saved(places, "places"), ["other_id", "digest"])
-                 .select(*core, "left", "byte", "other_id", F.col("o.copy").alias("other_copy"),
-                         F.when(F.col("left"), F.col("o.first_byte")).otherwise(F.col("o.end_byte")).alias("other_byte")), "passage-ends")
+    runs = (lined_up.withColumn("begins", begins).withColumn("run", F.sum("begins").over(text)).groupBy(*pair, "run")
+            .agg(F.min("first_byte").alias("first_byte"), F.max("end_byte").alias("end_byte"), F.sum("words").alias("words")))
+    run = [*pair, "first_byte", "end_byte", "words"]
+    sides = F.explode(F.array(F.struct(F.lit(True).alias("left"), F.col("first_byte").alias("byte")),
+                              F.struct(F.lit(False).alias("left"), F.col("end_byte").alias("byte"))))
+    ends = saved(runs.select(*run, sides.alias("s")).select(*run, "s.left", "s.byte", (F.col("s.byte") + F.col("shift")).alias("other_byte")),
+                 "passage-ends")
     own = ends.select("doc_id", "copy", "left", "byte")
     others = ends.select(F.col("other_id").alias("doc_id"), F.col("other_copy").alias("copy"), "left", F.col("other_byte").alias("byte"))
     near = saved(surroundings(documents, own.unionByName(others)), "surroundings")
@@ -198,9 +202,14 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
                              F.col("byte").alias("other_byte"), F.col("near").alias("other_near"))
     extended = F.pandas_udf(extensions, "reach int, words int")
     reached = (ends.join(near, ["doc_id", "copy", "left", "byte"]).join(other_near, ["other_id", "other_copy", "left", "other_byte"])
-               .select(*core, "left", extended("left", "near", _bytes_before(F.col("left"), F.col("byte")), "other_near",
-                                               _bytes_before(F.col("left"), F.col("other_byte"))).alias("more")))
-    return (reached.groupBy(core).agg(F.max(F.when(F.col("left"), F.col("more"))).alias("l"), F.max(F.when(~F.col("left"), F.col("more"))).alias("r"))
-            .select("doc_id", (F.col("first_byte") - F.col("l.reach")).alias("first_byte"), (F.col("end_byte") + F.col("r.reach")).alias("end_byte"),
-                    (F.col("words") + F.col("l.words") + F.col("r.words")).alias("words"), "first_doc_id")
-            .where(F.col("words") >= least_words).distinct())
+               .select(*run, "left", extended("left", "near", _bytes_before(F.col("left"), F.col("byte")), "other_near",
+                                              _bytes_before(F.col("left"), F.col("other_byte"))).alias("more")))
+    passages = (reached.groupBy(run).agg(F.max(F.when(F.col("left"), F.col("more"))).alias("l"), F.max(F.when(~F.col("left"), F.col("more"))).alias("r"))
+                .select("doc_id", "copy", (F.col("first_byte") - F.col("l.reach")).alias("first_byte"),
+                        (F.col("end_byte") + F.col("r.reach")).alias("end_byte"),
+                        (F.col("words") + F.col("l.words") + F.col("r.words")).alias("words"), F.least("doc_id", "other_id").alias("holder"))
+                .where(F.col("words") >= least_words)
+                .groupBy("doc_id", "copy", "first_byte", "end_byte").agg(F.max("words").alias("words"), F.min("holder").alias("first_doc_id")))
+    earlier = Window.partitionBy("doc_id", "copy").orderBy("first_byte", F.desc("end_byte")).rowsBetween(Window.unboundedPreceding, -1)
+    return (passages.withColumn("covered", F.coalesce(F.max("end_byte").over(earlier), F.lit(0))).where("end_byte > covered")
+            .select("doc_id", "first_byte", "end_byte", "words", "first_doc_id").distinct())
