@@ -90,8 +90,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document, with all shards under one size limit."""
-    return sharding.assign_shards(read_table(spark, root, "documents"), SHARD_BYTES)
+    """Documents written by shard, with all shards under one size limit: where each document went."""
+    return sharding.write_shards(read_table(spark, root, "documents"), SHARD_BYTES)
 
 
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
