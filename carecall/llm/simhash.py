@@ -153,6 +153,25 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Cut batches that are sorted by `keys` anew, between groups only; holds one group and one batch at a time."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        found = batch[keys].to_numpy()
+        if held and (held[-1][keys].to_numpy()[-1] != found[0]).any():
+            yield pd.concat(held)
+            held = []
+        last = int((found == found[-1]).all(axis=1).argmax())  # where the group begins that may go on in the next batch
+        if last:
+            yield pd.concat([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pd.concat(held)
+
+
 def near_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Edges (a, b) that connect all `nodes` (node, print; distinct prints) within `max_distance` bits."""
     masks = [_signed(m) for m in block_masks(max_distance)]
@@ -160,19 +179,17 @@ def near_links(nodes: DataFrame, max_distance: int) -> DataFrame:
         "node", "print", "choice", F.col("print").bitwiseAND(F.col("mask")).alias("bits"))
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"node": [], "print": [], "choice": [], "bits": []}, dtype=np.int64), *batches])
-        if not len(rows):
-            return
-        node, prints, choice, bits = (rows[c].to_numpy(np.int64) for c in ("node", "print", "choice", "bits"))
-        prints = prints.view(np.uint64)
-        order = np.lexsort((gray_rank(prints), bits, choice))
-        node, prints, choice, bits = node[order], prints[order], choice[order], bits[order]
-        group = np.cumsum(np.r_[False, (choice[1:] != choice[:-1]) | (bits[1:] != bits[:-1])])
-        labels = GrayIndex(group, prints, max_distance).link()
-        other = labels != np.arange(len(labels))
-        yield pd.DataFrame({"a": node[other], "b": node[labels[other]]}).drop_duplicates()
-
-    return dealt.repartition("choice", "bits").mapInPandas(linked, "a long, b long")
+        for rows in whole_groups(batches, ["choice", "bits"]):
+            node, prints, choice, bits = (rows[c].to_numpy(np.int64) for c in ("node", "print", "choice", "bits"))
+            prints = prints.view(np.uint64)
+            order = np.lexsort((gray_rank(prints), bits, choice))
+            node, prints, choice, bits = node[order], prints[order], choice[order], bits[order]
+            group = np.cumsum(np.r_[False, (choice[1:] != choice[:-1]) | (bits[1:] != bits[:-1])])
+            labels = GrayIndex(group, prints, max_distance).link()
+            other = labels != np.arange(len(labels))
+            yield pd.DataFrame({"a": node[other], "b": node[labels[other]]}).drop_duplicates()
+
+    return dealt.repartition("choice", "bits").sortWithinPartitions("choice", "bits").mapInPandas(linked, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

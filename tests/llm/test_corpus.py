@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def test_odd_tables(spark, rows):
     df, n = docs(spark, rows, extra=True), len(rows)
     assert simhash.near_duplicates(df, 4, 4).count() == n
     assert secret_scan.scan(df).count() == n
-    assert sharding.assign_shards(df, 1000).count() == n
+    assert sharding.write_shards(df, 1000).count() == n
     assert df.select(toxicity.toxicity(F.col("text"), toxicity.ToxicityModel())["score"].alias("s")).where("s < 0.01").count() == n
     assert df.select(surrogates.pseudonymized(F.col("text"), "k")["text"].alias("t")).where("t is null").count() == sum(
         t is None for _, t in rows)
@@ -128,6 +129,15 @@ def test_simhash_index_matches_brute_force(spark):
     assert [found.get(i, i) for i in range(len(prints))] == labels.tolist()
 
 
+def test_batches_are_cut_between_groups_only():
+    keys = np.sort(np.random.default_rng(3).integers(0, 40, 500))
+    rows = pd.DataFrame({"k": keys, "j": keys // 7, "n": np.arange(500)})
+    for size in (1, 7, 100, 1000):
+        got = list(simhash.whole_groups((rows[i:i + size] for i in range(0, 500, size)), ["k", "j"]))
+        assert pd.concat(got)["n"].tolist() == list(range(500)) and sum(g["k"].nunique() for g in got) == len(set(keys))
+    assert not list(simhash.whole_groups(iter([rows[:0]]), ["k", "j"]))
+
+
 @pytest.mark.parametrize("words", [0, 1, 40, 700, 9000])
 def test_fingerprints_alone_tell_the_differing_paragraphs(words):
     for other in ["", "one", sentence(2, 5000), sentence(1, words // 2) + sentence(3, words // 2), "new start " + sentence(1, words)]:
@@ -162,15 +172,28 @@ def test_secret_spans(spark):
     assert added == {key}
 
 
-def test_shards_fit_and_repeated_ids_spread(spark):
-    rows = [(i if i % 3 else 0, "x" * (i % 90)) for i in range(3000)] + [(-1, "y" * 9000)]
-    got = sharding.assign_shards(docs(spark, rows), 4000).collect()
-    sizes = Counter()
+def test_shards_fit_and_hold_the_documents(spark):
+    rows = [(i if i % 3 else 0, "x" * (i % 90)) for i in range(3000)] + [(-1, "y" * 9000), (None, None)]
+    df = docs(spark, rows).selectExpr("*", "'own' shard", "doc_id + 1 depth")
+    got = sharding.write_shards(df, 4000).collect()
+    sizes, ids, paths = Counter(), {}, {}
     for r in got:
         sizes[r.shard] += r.bytes
+        ids.setdefault(r.path, []).append(r.doc_id)
+        paths.setdefault(r.doc_id, set()).add(r.path)
     assert len(got) == len(rows) and all(sizes[r.shard] == r.shard_bytes for r in got)
     assert {r.doc_id for r in got if r.oversized} == {-1} and all(n <= 4000 or n == 9000 for n in sizes.values())
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
+    assert all(len(p) == 1 for i, p in paths.items() if i) and len(paths[0]) > 1
+    for path in list(ids)[:3]:
+        held = spark.read.parquet(path)
+        assert set(held.columns) == set(df.columns) and Counter(r.doc_id for r in held.collect()) == Counter(ids[path])
+
+
+def test_shards_follow_from_ids_alone(spark):
+    df = docs(spark, [(i, "x" * (i % 90)) for i in range(2000)])
+    one, other = ({(r.doc_id, r.shard) for r in sharding.write_shards(d, 4000).collect()} for d in (df, df.repartition(5, "text")))
+    assert one == other and len({s for _, s in one}) > 20
 
 
 def test_surrogates():
@@ -205,6 +228,27 @@ def test_passages_just_long_enough_are_found_to_their_ends(spark):
         assert (r.words, r.first_doc_id) == (51, i - i % 2)
 
 
+def test_every_passage_stands_in_full_in_another_document(spark):
+    """Documents dealt from a few shared pieces, so that neighbouring pieces often come from different documents."""
+    r = random.Random(11)
+    pieces = [sentence(20_000 + i, r.choice([12, 30, 45, 60])) for i in range(60)]
+    texts = [" ".join(r.choice(pieces) if r.random() < 0.4 else sentence(30_000 + 50 * i + k, 25) for k in range(8)) for i in range(120)]
+    words = sentence(40_000, 70).split()  # the first document shares words 1 to 45 with one and 26 to 70 with another
+    texts += [" ".join(words), " ".join(words[:45]) + " " + sentence(41_000), sentence(42_000) + " " + " ".join(words[25:])]
+    found = chunks.repeated_passages(docs(spark, list(enumerate(texts)))).collect()
+    for f in found:
+        passage = texts[f.doc_id].encode()[f.first_byte:f.end_byte].decode()
+        holders = [i for i, t in enumerate(texts) if f" {passage} " in f" {t} "]
+        assert len(holders) > 1 and f.first_doc_id in holders and f.words == len(passage.split()) >= 50
+
+    def runs(text, n=50):
+        split = text.split()
+        return {" ".join(split[i:i + n]) for i in range(len(split) - n + 1)}
+
+    held = Counter(run for t in texts for run in runs(t))
+    assert {f.doc_id for f in found} == {i for i, t in enumerate(texts) if any(held[run] > 1 for run in runs(t))}
+
+
 def test_packing_is_exact(spark):
     rows = [(i, ("The CAT's “überraschung”, Ένας ΟΔΟΣ 12km!! " + sentence(i, 40 * i)) if i else None) for i in range(60)]
     tokenizer = packing.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
