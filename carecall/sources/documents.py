@@ -154,12 +154,12 @@ def export_event_documents(events: DataFrame, stages: DataFrame, enrollments: Da
     values = F.array_sort(F.transform(
         F.map_entries(F.coalesce(F.col("payload"), F.create_map().cast(PAYLOAD_TYPE))),
         lambda e: F.struct(e["key"].alias("dataElement"), e["value"]["value"].alias("value"))))
-    return (events.join(F.broadcast(stage_uids), "stage_id", "left")  # fixed metadata table of a few rows
-            .join(owners, "enrollment_id", "left")
-            .select("event_id", "program_stage", "tracked_entity_instance", "status",
-                    F.date_format("occurred_at", "yyyy-MM-dd").alias("event_date"),
-                    F.date_format("due_at", "yyyy-MM-dd").alias("due_date"),
-                    values.alias("data_values")))
+    rendered = events.join(F.broadcast(stage_uids), "stage_id", "left").select(  # fixed metadata table of a few rows
+        "event_id", "enrollment_id", "program_stage", "status", F.date_format("occurred_at", "yyyy-MM-dd").alias("event_date"),
+        F.date_format("due_at", "yyyy-MM-dd").alias("due_date"), values.alias("data_values"))
+    # Only the short owner rows are held in memory; a sort would hold the documents of a large enrollment.
+    return rendered.join(owners.hint("shuffle_hash"), "enrollment_id", "left").select(
+        "event_id", "program_stage", "tracked_entity_instance", "status", "event_date", "due_date", "data_values")
 
 
 def write_event_documents(documents: DataFrame, path: str) -> None:

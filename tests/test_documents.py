@@ -73,3 +73,10 @@ def test_export_then_ingest_round_trip(spark):
                          {k: v.value for k, v in (r.payload or {}).items()})
             for r in with_payload(t.events).collect()}
     assert got == want
+
+
+def test_export_does_not_sort_documents_by_enrollment(spark):
+    t = tables(spark, [event(1, 1, VISIT, "COMPLETED", "2024-03-10", "2024-03-10"), event(2, 9, VISIT, "SCHEDULE", "2024-04-10")])
+    exported = docs.export_event_documents(with_payload(t.events), t.stages, t.enrollments, t.patients)
+    assert "ShuffledHashJoin [enrollment_id" in exported._jdf.queryExecution().executedPlan().toString()
+    assert {r.event_id: r.tracked_entity_instance for r in exported.collect()} == {1: "PatientAa01", 2: None}
