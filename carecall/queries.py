@@ -316,33 +316,36 @@ def stamp_order_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment and backfill
 
-def _enriched(run: Run, t: TrackerTables, all_stages: bool) -> DataFrame:
-    """The events that enrichment changes, from which the next events table is written too."""
-    enriched = attribution.enrich_visits(_typed(t), program_ids(t), all_stages=all_stages)
+def _enriched(run: Run, t: TrackerTables, all_stages: bool) -> tuple[DataFrame, DataFrame]:
+    """The events that enrichment changes, from which the next events table is written too, and the attributed calls."""
+    ids = program_ids(t)
+    attributed = run.save(attribution.attributed_calls(t.events, ids), "attributed_calls")
+    enriched = attribution.enrich_visits(t.events, ids, all_stages=all_stages, attributed=attributed)
     changes = run.save(attribution.enrichment_changes(enriched), "changed_events")
-    run.save(attribution.events_with_calls(t.events, attribution.with_call_data(changes, t.events)), "tracker_events")
-    return changes
+    calls = cohorts.calls(t.events, ids.call_stage)
+    run.save(attribution.events_with_calls(t.events, attribution.with_call_data(changes, calls)), "tracker_events")
+    return changes, attributed
 
 
 def enrich_visits(spark: SparkSession, root: str) -> DataFrame:
     """Changed visits; the next events table (updated_at unchanged) is written."""
     with Run(spark, "enrich_visits") as run:
-        changes = _enriched(run, _tables(spark, root), all_stages=False)
+        changes, _ = _enriched(run, _tables(spark, root), all_stages=False)
     return changes.select("event_id", "status", "call_id", "first_call_date", "data_keys")
 
 
-def _backfilled(t: TrackerTables, run: Run) -> DataFrame:
-    """Changed events of the backfill; the run has the next events and attribute tables."""
-    changes = _enriched(run, t, all_stages=True)
+def _backfilled(t: TrackerTables, run: Run) -> tuple[DataFrame, DataFrame]:
+    """Changed events of the backfill and the attributed calls; the run has the next events and attribute tables."""
+    changes, attributed = _enriched(run, t, all_stages=True)
     next_values, _ = patient_status.apply_patient_status(t, _typed(t), program_ids(t))
     run.save(next_values, "attribute_values")
-    return changes.select("event_id", "stage_id", "status", "call_id", "first_call_date", "data_keys")
+    return changes.select("event_id", "stage_id", "status", "call_id", "first_call_date", "data_keys"), attributed
 
 
 def backfill_call_data(spark: SparkSession, root: str) -> DataFrame:
     """Changed events of the history backfill; the next events and attribute tables are written."""
     with Run(spark, "backfill_call_data") as run:
-        return _backfilled(_tables(spark, root), run)
+        return _backfilled(_tables(spark, root), run)[0]
 
 
 def refresh_call_data(spark: SparkSession, root: str, start: TrackerTables | None = None) -> DataFrame:
@@ -355,12 +358,14 @@ def refresh_call_data(spark: SparkSession, root: str, start: TrackerTables | Non
     if start is None:
         start = _tables(spark, root)
         with Run(spark, "backfill_call_data") as run:
-            _backfilled(start, run)
+            _, before = _backfilled(start, run)  # the backfill changes no time, so these hold after it too
         start = with_paths(spark, start, run.paths)
+    else:
+        before = attribution.attributed_calls(start.events, program_ids(start))
     with Run(spark, "refresh_call_data") as run:
         merged = run.save(feed.apply_event_changes(start.events, start.changes), "merged_events")
-        _backfilled(start.with_events(merged), run)
-        return run.save(outcomes.changed_attributions(start.events, merged, program_ids(start)), "changed_attributions")
+        _, after = _backfilled(start.with_events(merged), run)
+        return run.save(outcomes.changed_attributions(before, after, merged), "changed_attributions")
 
 
 def monthly_treatment_outcomes(spark: SparkSession, root: str, first_month: dt.date = dt.date(2023, 3, 1),

@@ -73,3 +73,11 @@ def test_call_without_a_json_payload_leaves_the_visit(spark):
     assert decisions == {1: "no_call", 2: "no_call"}
     enriched = attribution.enrich_visits(with_payload(t.events), ids)
     assert attribution.enrichment_changes(enriched).count() == 0
+
+
+def test_attribution_needs_no_payload(spark):
+    events = [event(1, 1, VISIT, "COMPLETED", "2024-03-10", "2024-03-10"), event(2, 1, VISIT, "COMPLETED", "2024-04-20", "2024-04-20"),
+              event(11, 1, CALL, "COMPLETED", "2024-04-11", "2024-04-11")]
+    t = tables(spark, events)
+    found = attribution.attributed_calls(t.events.drop("data"), program_ids(t)).collect()
+    assert [(r.visit_id, r.call_id) for r in found] == [(2, 11)]
