@@ -112,6 +112,9 @@ def test_visit_enrichment_stream_equals_step_replay_after_a_restart(spark, feed_
     assert {v: tuple(sorted(json.loads(saved[v].data))) for v in model} == {v: keys for v, (_, _, keys) in model.items()}
     changed = {r.event_id for r in t.changes.collect()}
     assert not [r for e, r in saved.items() if e in changed and r.stage_id == _stage_ids(t)["Vb7nQe2RtLk"] and r.status == "OVERDUE"]
+    # The long payloads of the snapshot's visits are not copied into the stream's state.
+    kept = spark.read.parquet(f"{state}/snapshot").where(F.col("data").isNotNull())
+    assert {r.stage_id for r in kept.select("stage_id").distinct().collect()} == {_stage_ids(t)["Cr4mZp8WsYd"]}
 
 
 def test_document_stream_equals_batch_after_a_restart(spark, data_dir, tmp_path):
